@@ -66,13 +66,16 @@ def record_id_fold(title: Column | str, rank: Column | str) -> Column:
     return F.lower(F.hex(folded))
 
 
-def now_millis(now_ms: int | None) -> Column:
+def now_millis(now_ms: int | Column | None) -> Column:
+    """The fallback clock: a pinned value, a column, or (None) the query's current time."""
+    if isinstance(now_ms, Column):
+        return now_ms
     if now_ms is None:
         return F.unix_millis(F.current_timestamp())
     return F.lit(int(now_ms)).cast("bigint")
 
 
-def resolve_event_time(first_crawled: Column | str, now_ms: int | None = DEFAULT_NOW_MS) -> Column:
+def resolve_event_time(first_crawled: Column | str, now_ms: int | Column | None = DEFAULT_NOW_MS) -> Column:
     """First-crawled epoch seconds to milliseconds, or the clock.
 
     Zero, negative and missing values take ``now_ms``; so does a product

@@ -12,7 +12,7 @@ from hotfeed.functions.sentiment import (BUILTIN_LEXICON, Lexicon, label_of_scor
 RECORD_COLUMNS = ("id", "rank", "title", "hot_count", "sentiment_score", "sentiment_label", "event_time")
 
 
-def enrich(items: DataFrame, now_ms: int | None = DEFAULT_NOW_MS,
+def enrich(items: DataFrame, now_ms=DEFAULT_NOW_MS,
            lexicon: Lexicon = BUILTIN_LEXICON, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One processed record per item.
 
@@ -34,7 +34,7 @@ def enrich(items: DataFrame, now_ms: int | None = DEFAULT_NOW_MS,
                          label_of_score("sentiment_score").alias("sentiment_label"), "event_time")
 
 
-def sentiment_results(items: DataFrame, now_ms: int | None = DEFAULT_NOW_MS,
+def sentiment_results(items: DataFrame, now_ms=DEFAULT_NOW_MS,
                       lexicon: Lexicon = BUILTIN_LEXICON, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The light projection: id, score, label and event time of each item."""
     title = F.col("title")

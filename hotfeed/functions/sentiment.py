@@ -95,7 +95,24 @@ BUILTIN_LEXICON = Lexicon(POSITIVE_ENGLISH, NEGATIVE_ENGLISH, POSITIVE_CHINESE,
 
 
 def token_hits(text: Column | str, words: Iterable[str]) -> Column:
-    """Number of tokens of the title equal to one of ``words`` (every occurrence)."""
+    """Number of tokens of the title equal to one of ``words`` (every occurrence).
+
+    A token equals a word exactly when the word occurs in the lower-cased
+    title with no token character right before or after it, so the count is
+    one regular-expression scan (code-generated, no per-row array).  Words
+    must be lower-case runs of token characters, as :class:`Lexicon` keeps
+    them.
+    """
+    words = [w for w in words if _TOKEN_WORD.match(w)]
+    if not words:
+        return F.lit(0)
+    alternation = "|".join(regex.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+    pattern = f"(?<![A-Za-z0-9_])(?:{alternation})(?![A-Za-z0-9_])"
+    return F.regexp_count(F.lower(F.coalesce(col_of(text), F.lit(""))), F.lit(pattern)).cast("int")
+
+
+def token_hits_by_split(text: Column | str, words: Iterable[str]) -> Column:
+    """:func:`token_hits` stated literally: split into tokens, count the equal ones."""
     words = list(words)
     if not words:
         return F.lit(0)

@@ -104,31 +104,29 @@ def decode(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None
     parsed = parsed.select(*keep, value_col, "value_text",
                            F.inline(F.array(F.struct(F.col("_parsed").alias("_p")))))
     p = F.col("_p")
-    kinds = {f: _kind(p[f]) for f in ITEM_FIELDS}
+    # Each field's token type is projected once; the coercions below read it.
+    typed = parsed.select(*keep, value_col, "value_text", "_p",
+                          *[_kind(p[f]).alias(f"_k_{f}") for f in ITEM_FIELDS])
     fields = {}
     for f in ITEM_FIELDS:
-        if f in INTEGRAL_FIELDS:
-            fields[f] = _integral(p[f], kinds[f], INTEGRAL_FIELDS[f])
-        else:
-            fields[f] = _text(p[f], kinds[f])
+        k = F.col(f"_k_{f}")
+        fields[f] = _integral(p[f], k, INTEGRAL_FIELDS[f]) if f in INTEGRAL_FIELDS else _text(p[f], k)
+    coerced = typed.select(*keep, value_col, "value_text", p[_CORRUPT].alias("_corrupt"), p.isNull().alias("_null"),
+                           *[fields[f].alias(f) for f in ITEM_FIELDS],
+                           *[_is_container(F.col(f"_k_{f}")).alias(f"_c_{f}") for f in TEXT_FIELDS])
     fields_ok = F.lit(True)
     for f in ITEM_FIELDS:
-        if f in INTEGRAL_FIELDS:
-            fields_ok = fields_ok & fields[f].isNotNull()
-        else:
-            fields_ok = fields_ok & ~_is_container(kinds[f])
+        fields_ok = fields_ok & (F.col(f).isNotNull() if f in INTEGRAL_FIELDS else ~F.col(f"_c_{f}"))
 
     raw = F.col(value_col)
     text = F.col("value_text")
-    corrupt = p[_CORRUPT]
     reason = (F.when(raw.isNull(), F.lit("null_value"))
               .when(text.rlike(JSON_BLANK), F.lit("blank"))
-              .when(p.isNull() | corrupt.isNotNull(),
+              .when(F.col("_null") | F.col("_corrupt").isNotNull(),
                     F.when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
                     .otherwise(F.lit("not_json")))
               .when(~fields_ok, F.lit("bad_field")))
-    staged = parsed.select(*keep, "value_text", reason.alias("reason"),
-                           *[fields[f].alias(f) for f in ITEM_FIELDS])
+    staged = coerced.select(*keep, "value_text", reason.alias("reason"), *ITEM_FIELDS)
     valid = F.col("reason").isNull()
     return staged.select(
         *keep, "value_text",

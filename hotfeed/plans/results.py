@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from hotfeed.operators.series import series_row_number, value_bucket
 from hotfeed.operators.upsert import RESULT_COLUMNS, upsert_by_id
 from hotfeed.plans.core import enriched_records, merge_into_results_job, valid_items_job
 from hotfeed.session import checkpoint_root
-from hotfeed.sources import topic
+from hotfeed.sources import fs, topic
 from hotfeed.sources.tables import HOT_RESULTS, read_table
 
 HISTORY_OFFSET_BUCKET = 1 << 16
@@ -25,7 +24,7 @@ HISTORY_OFFSET_BUCKET = 1 << 16
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint root for one run's tables."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    return fs.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def backfill(spark: SparkSession, messages: DataFrame, out_dir: str, now_ms: int = DEFAULT_NOW_MS) -> dict:
@@ -36,9 +35,9 @@ def backfill(spark: SparkSession, messages: DataFrame, out_dir: str, now_ms: int
     outputs.  Returns the paths written and the row counts, which satisfy
     valid + rejected == input.
     """
-    decoded_path = os.path.join(out_dir, "decoded")
-    quarantine_path = os.path.join(out_dir, "rejected")
-    results_path = os.path.join(out_dir, "results")
+    decoded_path = fs.join(out_dir, "decoded")
+    quarantine_path = fs.join(out_dir, "rejected")
+    results_path = fs.join(out_dir, "results")
     d = decode(messages.select("partition", "offset", "value"), keep=("partition", "offset"))
     d.write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
@@ -66,7 +65,7 @@ def append_result_log(records: DataFrame, path: str) -> None:
     batch touches.
     """
     rows = records.withColumn("dt", utc_day_of_millis("event_time"))
-    if os.path.exists(path):
+    if fs.exists(records.sparkSession, path):
         existing = records.sparkSession.read.parquet(path).select("dt", "partition", "offset")
         rows = rows.join(existing, ["dt", "partition", "offset"], "left_anti")
     rows.write.mode("append").partitionBy("dt").parquet(path)
@@ -74,7 +73,7 @@ def append_result_log(records: DataFrame, path: str) -> None:
 
 def parquet_result_log(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """Valid records appended to a date-partitioned folder, read back."""
-    path = os.path.join(run_folder(spark, "result-log"), "log")
+    path = fs.join(run_folder(spark, "result-log"), "log")
     append_result_log(enriched_records(spark, folder, now_ms), path)
     back = spark.read.parquet(path)
     return back.select("partition", "offset", "id", "rank", "title", "hot_count", "sentiment_score",

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "hotfeed") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "hotfeed",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development and tests.
 
     UTC session time, AQE on, the web UI off.  Clusters should configure
@@ -25,28 +26,34 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.driver.memory", os.environ.get("HOTFEED_DRIVER_MEMORY", "8g")))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    one gets a fresh scratch folder (and the setting is filled in); on a
-    cluster the setting must name shared storage.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory).  Only a local-mode session without one gets a fresh scratch
+    folder; on a cluster the setting must name shared storage.
     """
-    conf = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    sc = spark.sparkContext
+    conf = sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if conf:
+        jdir = sc._jsc.sc().getCheckpointDir()
+        if not jdir.isDefined():
+            sc.setCheckpointDir(conf)
         return conf
-    sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder on the cluster")
     path = tempfile.mkdtemp(prefix="hotfeed-ckpt-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, path)
     sc.setCheckpointDir(path)
-    return path
+    return sc._jsc.sc().getCheckpointDir().get()

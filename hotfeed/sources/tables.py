@@ -7,7 +7,6 @@ prunes the rest (the payload column is the widest by far).
 
 from __future__ import annotations
 
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp",
 
 
 def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -11,13 +11,12 @@ timestamp, timestampType).  The same column set comes from three places:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotfeed.functions.text import utf8_text
+from hotfeed.sources import fs
 from hotfeed.sources.tables import MESSAGE_COLUMNS, TOPIC_MESSAGES, read_table, single_path_glob, table_path
 
 MESSAGE_SCHEMA = T.StructType([
@@ -36,7 +35,21 @@ RAW_TAP_LABEL = "【Kafka原始数据】"
 
 def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS) -> DataFrame:
     """The topic dump as a batch frame, repeats included."""
-    return read_table(spark, folder, TOPIC_MESSAGES, columns)
+    return spread(read_table(spark, folder, TOPIC_MESSAGES, columns))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small dump stored as one Parquet row group is read by a single task,
+    and the per-row decode would then use one core.  Such a scan is
+    redistributed round-robin; a scan that already has enough partitions
+    (any large dump) is returned as it is, with no exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
@@ -75,9 +88,9 @@ def file_stream(spark: SparkSession, folder_or_path: str, max_files_per_trigger:
     """
     path = folder_or_path
     candidate = table_path(folder_or_path, TOPIC_MESSAGES)
-    if os.path.exists(candidate):
+    if fs.exists(spark, candidate):
         path = candidate
-    if os.path.isfile(path):
+    if fs.is_file(spark, path):
         path = single_path_glob(path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:

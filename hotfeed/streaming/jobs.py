@@ -10,7 +10,6 @@ as a batch DataFrame; ``start_*`` functions start long-running queries.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,13 @@ from hotfeed.operators.enrich import enrich
 from hotfeed.operators.upsert import OVERWRITTEN, RESULT_COLUMNS, records_to_rows
 from hotfeed.operators.upsert_state import merge_batch, visible
 from hotfeed.session import checkpoint_root
-from hotfeed.sources import topic
+from hotfeed.sources import fs, topic
 from hotfeed.streaming.tables import VersionedTable
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's checkpoint and tables under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
+    return fs.join(checkpoint_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -64,15 +63,15 @@ class IngestSink:
     def __init__(self, base: str, now_ms: int | None = DEFAULT_NOW_MS):
         self.base = base
         self.now_ms = now_ms
-        self.results = VersionedTable(os.path.join(base, "results"))
-        self.rejected_path = os.path.join(base, "rejected")
+        self.results = VersionedTable(fs.join(base, "results"))
+        self.rejected_path = fs.join(base, "rejected")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = batch.persist()
         try:
             (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
-             .write.mode("overwrite").parquet(os.path.join(self.rejected_path, f"batch={batch_id:012d}")))
+             .write.mode("overwrite").parquet(fs.join(self.rejected_path, f"batch={batch_id:012d}")))
             valid = decoded.where(F.col("is_valid")).drop("is_valid", "reason", "value_text")
             records = records_to_rows(enrich(valid, F.col("_now")))
             prev = self.results.latest(spark, before=batch_id)
@@ -106,11 +105,11 @@ def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DE
     # per micro-batch and logs it, so a replayed batch sees the same value.
     decoded = decoded.withColumn("_now", now_millis(now_ms))
     sink = IngestSink(base, now_ms)
-    queries = [_run(decoded.writeStream.foreachBatch(sink), os.path.join(base, "_checkpoint"), available_now)]
+    queries = [_run(decoded.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now)]
     if tap:
         lines = topic.raw_tap_lines(src, tap_label).select("line")
         queries.append(_run(lines.writeStream.format("console").option("truncate", "false"),
-                            os.path.join(base, "_tap_checkpoint"), available_now))
+                            fs.join(base, "_tap_checkpoint"), available_now))
     return sink, queries
 
 
@@ -126,19 +125,19 @@ def stream_ingest_upsert(spark: SparkSession, folder: str, now_ms: int = DEFAULT
 # -- monitors on Spark's own streaming state ---------------------------------------
 
 def _complete_to_table(df: DataFrame, base: str, available_now: bool = True):
-    table = VersionedTable(os.path.join(base, "table"))
+    table = VersionedTable(fs.join(base, "table"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
 
-    q = _run(df.writeStream.outputMode("complete").foreachBatch(write), os.path.join(base, "_checkpoint"),
+    q = _run(df.writeStream.outputMode("complete").foreachBatch(write), fs.join(base, "_checkpoint"),
              available_now)
     return table, q
 
 
 def _append_to_parquet(df: DataFrame, base: str, available_now: bool = True):
-    path = os.path.join(base, "table")
-    q = _run(df.writeStream.format("parquet").option("path", path), os.path.join(base, "_checkpoint"),
+    path = fs.join(base, "table")
+    q = _run(df.writeStream.format("parquet").option("path", path), fs.join(base, "_checkpoint"),
              available_now)
     return path, q
 
@@ -149,9 +148,9 @@ def stream_reject_counts(spark: SparkSession, folder: str, max_files_per_trigger
     src = _source(spark, folder, max_files_per_trigger)
     rejected = decode(src.select("partition", "offset", "value"), keep=("partition", "offset")) \
         .where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
-    qpath, q1 = _append_to_parquet(rejected, os.path.join(base, "quarantine"))
+    qpath, q1 = _append_to_parquet(rejected, fs.join(base, "quarantine"))
     counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
-    table, q2 = _complete_to_table(counts, os.path.join(base, "counts"))
+    table, q2 = _complete_to_table(counts, fs.join(base, "counts"))
     _finish(q1, q2)
     return table.latest(spark).select("reason", "messages")
 

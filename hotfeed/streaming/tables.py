@@ -9,11 +9,12 @@ snapshot is complete once Spark has written its ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hotfeed.sources import fs
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -21,21 +22,19 @@ class VersionedTable:
     def __init__(self, path: str):
         self.path = path
 
-    def _versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
+    def _versions(self, spark: SparkSession) -> list[int]:
         out = []
-        for name in os.listdir(self.path):
+        for name in fs.list_names(spark, self.path):
             m = _VERSION.match(name)
-            if m and os.path.exists(os.path.join(self.path, name, "_SUCCESS")):
+            if m and fs.exists(spark, fs.join(self.path, name, "_SUCCESS")):
                 out.append(int(m.group(1)))
         return sorted(out)
 
     def version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v={version:012d}")
+        return fs.join(self.path, f"v={version:012d}")
 
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self._versions() if before is None or v < before]
+        vs = [v for v in self._versions(spark) if before is None or v < before]
         if not vs:
             return None
         return spark.read.parquet(self.version_path(vs[-1]))

@@ -28,6 +28,14 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_B, bucket)
 
 
+def _join_carry(inner: DataFrame, carry: DataFrame, key: list[str]) -> DataFrame:
+    """Left join on key and bucket, treating null keys as equal (a null key is one series)."""
+    renamed = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in key + [_B]],
+                           *[c for c in carry.columns if c not in key + [_B]])
+    cond = [inner[k].eqNullSafe(renamed[f"_ck_{k}"]) for k in key + [_B]]
+    return inner.join(renamed, cond, "left").drop(*[f"_ck_{k}" for k in key + [_B]])
+
+
 def time_bucket(ts: str, seconds: int) -> Column:
     """Bucket of a timestamp column: whole multiples of ``seconds`` since the epoch."""
     return F.floor(F.unix_micros(F.col(ts)) / (seconds * 1_000_000)).cast("bigint")
@@ -53,7 +61,7 @@ def series_lag(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket:
             .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last")))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*key).orderBy(_B))) \
                 .select(*key, _B, "_carry").where(F.col("_carry").isNotNull())
-    joined = inner.join(carry, on=key + [_B], how="left")
+    joined = _join_carry(inner, carry, key)
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     out = joined.select(*df.columns, *[prev[v].alias(prefix + v) for v in values])
     return out
@@ -74,7 +82,7 @@ def series_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str],
     w2 = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.max("_bmax").over(w2)) \
                       .select(*key, _B, "_carry").where(F.col("_carry").isNotNull())
-    joined = inner.join(carry, on=key + [_B], how="left")
+    joined = _join_carry(inner, carry, key)
     return joined.select(*df.columns, F.greatest(F.col("_in"), F.col("_carry")).alias(out))
 
 
@@ -94,7 +102,7 @@ def series_row_number(df: DataFrame, key: Sequence[str], order: Sequence[str], b
     if total:
         carry = carry.withColumn("_total", F.sum("_n").over(Window.partitionBy(*key)))
     carry = carry.drop("_n")
-    joined = inner.join(carry, on=key + [_B], how="left")
+    joined = _join_carry(inner, carry, key)
     cols = [*df.columns, (F.col("_rn") + F.col("_before")).cast("int").alias(out)]
     if total:
         cols.append(F.col("_total").cast("bigint").alias(total))

@@ -22,6 +22,61 @@ from hotfeed.plans.core import valid_records
 from hotfeed.sources import topic
 from hotfeed.sources.tables import GROUP_OFFSETS, MESSAGE_COLUMNS, read_table
 
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the log reports return, used to test the Spark plans.
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(DISTINCT "offset") AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS gap_size
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts FROM p)
+SELECT topic, "partition", "offset", "timestamp" AS ts,
+       CAST(floor((epoch_us(high_ts) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM h WHERE (epoch_us(high_ts) - epoch_us("timestamp")) / 1000 > 600000
+"""
+
+MESSAGE_SIZE_STATS_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+           FROM topic_messages)
+SELECT "partition", date_trunc('hour', "timestamp") AS hour_start, count(*) AS records,
+       sum(coalesce(octet_length(value), 0)) AS bytes, max(coalesce(octet_length(value), 0)) AS max_bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM p GROUP BY ALL
+"""
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, "partition",
+       arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset,
+       max(committed_at) AS committed_at, count(*) AS commits
+FROM group_offsets GROUP BY group_id, topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (SELECT group_id, topic, "partition",
+                    arg_max(committed_offset, (committed_at, committed_offset)) AS position
+             FROM group_offsets GROUP BY ALL),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages)
+SELECT pos.group_id, pos.topic, pos."partition", pos.position,
+       (SELECT max("offset") + 1 FROM o WHERE o.topic = pos.topic AND o."partition" = pos."partition") AS end_offset,
+       greatest(coalesce((SELECT max("offset") + 1 FROM o WHERE o.topic = pos.topic
+                           AND o."partition" = pos."partition") - pos.position, 0), 0) AS lag_offsets,
+       (SELECT count(*) FROM o WHERE o.topic = pos.topic AND o."partition" = pos."partition"
+                                 AND o."offset" >= pos.position) AS pending_records
+FROM pos
+"""
+
 # Offsets per bucket when a partition's series is split for ordered scans.
 OFFSET_BUCKET = 1 << 16
 LATE_THRESHOLD_MS = 600_000

@@ -14,6 +14,29 @@ from hotfeed.functions.sentiment import label_of_score, normalize_rated_label, s
 from hotfeed.sources.tables import TITLE_RATINGS, read_table
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the rating reports.
+MAJORITY_RATING_SQL = """
+WITH u AS (SELECT title, rater, upper(trim(sentiment)) AS l FROM title_ratings
+           WHERE upper(trim(sentiment)) IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE')),
+v AS (SELECT title, l, count(*) AS n FROM u GROUP BY ALL),
+r AS (SELECT title, sum(n) AS ratings, max(n) AS votes FROM v GROUP BY title)
+SELECT r.title, r.ratings,
+       CASE WHEN (SELECT count(*) FROM v WHERE v.title = r.title AND v.n = r.votes) = 1
+            THEN (SELECT any_value(l) FROM v WHERE v.title = r.title AND v.n = r.votes) END AS label,
+       r.votes, (SELECT count(DISTINCT rater) FROM u WHERE u.title = r.title) AS raters
+FROM r
+"""
+
+RATER_AGREEMENT_SQL = """
+WITH u AS (SELECT title, upper(trim(sentiment)) AS l FROM title_ratings
+           WHERE upper(trim(sentiment)) IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE')),
+v AS (SELECT title, l, count(*) AS n FROM u GROUP BY ALL)
+SELECT title, sum(n) AS ratings, sum(n) * (sum(n) - 1) // 2 AS total_pairs,
+       sum(n * (n - 1) // 2) AS agreeing_pairs, sum(n * (n - 1) // 2) / (sum(n) * (sum(n) - 1) / 2) AS agreement
+FROM v GROUP BY title HAVING sum(n) >= 2
+"""
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with a usable label, as ``rated_label``."""
     return ratings.withColumn("rated_label", normalize_rated_label("sentiment")) \

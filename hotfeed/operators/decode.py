@@ -126,12 +126,14 @@ def decode(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None
                     F.when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
                     .otherwise(F.lit("not_json")))
               .when(~fields_ok, F.lit("bad_field")))
-    staged = coerced.select(*keep, "value_text", reason.alias("reason"), *ITEM_FIELDS)
-    valid = F.col("reason").isNull()
-    return staged.select(
-        *keep, "value_text",
-        *[F.when(valid, F.col(f)).alias(f) for f in ITEM_FIELDS],
-        valid.alias("is_valid"), "reason")
+    out = coerced.select(*keep, "value_text", reason.alias("reason"), *ITEM_FIELDS) \
+        .select(*keep, "value_text", *[F.when(F.col("reason").isNull(), F.col(f)).alias(f) for f in ITEM_FIELDS],
+                F.col("reason").isNull().alias("is_valid"), "reason")
+    # A second generator keeps filters on is_valid above the coercion, so
+    # a filtered job does not evaluate the coercion once in the filter and
+    # again in the projection.
+    cols = [*keep, "value_text", *ITEM_FIELDS, "is_valid", "reason"]
+    return out.select(F.inline(F.array(F.struct(*cols))))
 
 
 def decode_items(messages: DataFrame) -> DataFrame:

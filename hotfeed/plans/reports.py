@@ -32,37 +32,32 @@ def _records(spark, folder, now_ms=DEFAULT_NOW_MS, extra=("timestamp",)):
 
 # -- lexicon and validation ---------------------------------------------------
 
-def _equals(word: str):
-    return lambda x: x == F.lit(word)
-
-
 def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How often each built-in lexicon word fires across the feed's titles.
 
-    One pass computes, per record, the hits of every word as a column, and
-    one aggregation sums them; the 30 word rows are then unpivoted from that
-    single result row.  English words count every token, Chinese words at
-    most once per record.
+    Each title is cut into tokens once; only the lexicon words it contains
+    are exploded, each with its hit count in that record (every token
+    occurrence for English words, once for Chinese words), and one grouped
+    aggregation sums them.  The fixed list of 30 words is joined in so that
+    words that never fire report zeros.
     """
     v = valid_records(spark, folder)
-    toks = english_tokens("title")
+    english = list(POSITIVE_ENGLISH + NEGATIVE_ENGLISH)
+    chinese = list(POSITIVE_CHINESE + NEGATIVE_CHINESE)
     t = F.coalesce(F.col("title"), F.lit(""))
-    words = ([(w, "positive", "en") for w in POSITIVE_ENGLISH] + [(w, "negative", "en") for w in NEGATIVE_ENGLISH]
-             + [(w, "positive", "zh") for w in POSITIVE_CHINESE] + [(w, "negative", "zh") for w in NEGATIVE_CHINESE])
-    per_record = []
-    for i, (w, _, kind) in enumerate(words):
-        h = (F.size(F.filter(toks, _equals(w))) if kind == "en" else (F.instr(t, w) > 0).cast("int"))
-        per_record.append(h.alias(f"h{i}"))
-    hits = v.select(*per_record)
-    aggs = []
-    for i in range(len(words)):
-        aggs += [F.count_if(F.col(f"h{i}") > 0).alias(f"r{i}"), F.sum(f"h{i}").cast("bigint").alias(f"s{i}")]
-    totals = hits.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(p).alias("polarity"),
-                              F.col(f"r{i}").alias("records"),
-                              F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("bigint").alias("hits"))
-                     for i, (w, p, _) in enumerate(words)])
-    return totals.select(F.inline(rows))
+    found = F.filter(english_tokens("title"), lambda x: x.isin(english))
+    en = F.transform(F.array_distinct(found),
+                     lambda w: F.struct(w.alias("word"), F.size(F.filter(found, lambda x: x == w)).alias("n")))
+    zh = F.transform(F.filter(F.array(*[F.lit(w) for w in chinese]), lambda w: F.instr(t, w) > 0),
+                     lambda w: F.struct(w.alias("word"), F.lit(1).alias("n")))
+    per_word = v.select(F.explode(F.concat(en, zh)).alias("_h")).groupBy(F.col("_h.word").alias("word")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("_h.n").cast("bigint").alias("hits"))
+    words = ([(w, "positive") for w in POSITIVE_ENGLISH] + [(w, "negative") for w in NEGATIVE_ENGLISH]
+             + [(w, "positive") for w in POSITIVE_CHINESE] + [(w, "negative") for w in NEGATIVE_CHINESE])
+    lexicon = spark.createDataFrame(words, "word string, polarity string")
+    return lexicon.join(per_word, "word", "left").select(
+        "word", "polarity", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"))
 
 
 def rank_range_check(spark: SparkSession, folder: str) -> DataFrame:

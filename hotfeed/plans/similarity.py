@@ -11,6 +11,8 @@ exact; only recall is probabilistic.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF, MinHashLSH
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,26 @@ def jaccard(a, b):
 
 def similar_pairs(titles: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 4,
                   seed: int = 1) -> DataFrame:
-    """Pairs (title_a < title_b) of distinct titles with shingle Jaccard >= threshold."""
+    """Pairs (title_a < title_b) of distinct titles with shingle Jaccard >= threshold.
+
+    Signatures come from Spark ML's MinHash over the hashed shingle set
+    (``bands * rows`` hash functions, computed in the JVM); each band of
+    ``rows`` values is hashed into a bucket, and titles sharing a bucket in
+    any band are candidates.  Candidates are verified on the exact shingle
+    sets, so a rare feature-hash collision cannot create a false pair.
+    """
     t = titles.select("title").where(F.col("title").isNotNull()).distinct() \
               .withColumn("sh", shingles("title")).where(F.size("sh") > 0)
-    hashes = F.transform("sh", lambda s: F.xxhash64(s))
-    k = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                      lambda j: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, j, F.lit(seed)))))
-    signed = t.select("title", "sh", sig.alias("sig"))
+    tf = HashingTF(inputCol="sh", outputCol="features", numFeatures=1 << 22, binary=True)
+    mh = MinHashLSH(inputCol="features", outputCol="mh", numHashTables=bands * rows, seed=seed)
+    vec = tf.transform(t)
+    signed = mh.fit(vec).transform(vec).select(
+        "title", "sh", F.transform("mh", lambda v: vector_to_array(v)[0]).alias("sig"))
     banded = signed.select("title", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    a = banded.select(F.col("band"), F.col("bucket"), F.col("title").alias("title_a"))
-    b = banded.select(F.col("band"), F.col("bucket"), F.col("title").alias("title_b"))
+    a = banded.select("band", "bucket", F.col("title").alias("title_a"))
+    b = banded.select("band", "bucket", F.col("title").alias("title_b"))
     cand = a.join(b, ["band", "bucket"]).where(F.col("title_a") < F.col("title_b")) \
             .select("title_a", "title_b").distinct()
     sa = signed.select(F.col("title").alias("title_a"), F.col("sh").alias("sa"))

@@ -94,7 +94,7 @@ def raw_tap_lines(spark: SparkSession, folder: str, label: str = topic.RAW_TAP_L
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """The log with each (topic, partition, offset) once; producer retries stay."""
-    return topic.distinct_positions(topic.messages(spark, folder, MESSAGE_COLUMNS))
+    return topic.distinct_positions(topic.messages(spark, folder, MESSAGE_COLUMNS, for_decoding=False))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +121,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: distinct offsets, offset range, missing positions, time range."""
-    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"))
+    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"), for_decoding=False)
     agg = m.groupBy("topic", "partition").agg(
         F.count_distinct("offset").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
@@ -133,7 +133,7 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, folder: str, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """Every run of missing offsets strictly inside a partition's offset range."""
-    pos = topic.messages(spark, folder, ("topic", "partition", "offset")).distinct()
+    pos = topic.messages(spark, folder, ("topic", "partition", "offset"), for_decoding=False).distinct()
     lagged = series_lag(pos, ["topic", "partition"], ["offset"], value_bucket("offset", bucket_width), ["offset"])
     gaps = lagged.where(F.col("offset") - F.col("prev_offset") > 1)
     return gaps.select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_start"),
@@ -148,7 +148,7 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = LATE_THR
     high_ts is the largest create time among earlier offsets of the same
     partition; lateness is how far the record's own time lies behind it.
     """
-    pos = topic.distinct_positions(topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp")))
+    pos = topic.distinct_positions(topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"), for_decoding=False))
     with_high = series_running_max(pos, ["topic", "partition"], ["offset"], value_bucket("offset", bucket_width),
                                    "timestamp", "high_ts")
     lateness = (F.unix_micros("high_ts") - F.unix_micros("timestamp")).cast("bigint")
@@ -159,7 +159,7 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = LATE_THR
 
 def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly payload volume per partition: records, bytes, largest payload, null values."""
-    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp", "value"))
+    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp", "value"), for_decoding=False)
     sized = m.select("topic", "partition", "offset", "timestamp",
                      F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("_bytes"),
                      F.col("value").isNull().alias("_null"))
@@ -194,7 +194,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """
     pos = latest_commits(spark, folder).select("group_id", "topic", "partition",
                                                 F.col("committed_offset").alias("position"))
-    offsets = topic.messages(spark, folder, ("topic", "partition", "offset")).distinct()
+    offsets = topic.messages(spark, folder, ("topic", "partition", "offset"), for_decoding=False).distinct()
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     pending = (offsets.join(pos, ["topic", "partition"])
                .where(F.col("offset") >= F.col("position"))

@@ -33,9 +33,14 @@ DEFAULT_TOPIC = "trend.hotlist"
 RAW_TAP_LABEL = "【Kafka原始数据】"
 
 
-def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS) -> DataFrame:
-    """The topic dump as a batch frame, repeats included."""
-    return spread(read_table(spark, folder, TOPIC_MESSAGES, columns))
+def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS, for_decoding: bool = True) -> DataFrame:
+    """The topic dump as a batch frame, repeats included.
+
+    With ``for_decoding`` a small scan is spread over the session's cores
+    first (see :func:`spread`), since decoding is per-row work.
+    """
+    df = read_table(spark, folder, TOPIC_MESSAGES, columns)
+    return spread(df) if for_decoding else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -46,8 +51,12 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; a scan that already has enough partitions
     (any large dump) is returned as it is, with no exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

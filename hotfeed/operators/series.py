@@ -51,20 +51,21 @@ def series_lag(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket:
     """Add ``prefix + v`` holding each value of the previous row of the key's series.
 
     The first row of a series gets nulls.  ``bucket`` must be non-decreasing
-    along ``order`` within a key.
+    along ``order`` within a key.  The per-bucket summary is taken from the
+    windowed rows (the last row of each bucket), so the input is shuffled
+    once and both branches read the same exchange.
     """
     key = list(key)
-    b = _with_bucket(df, bucket)
     w = Window.partitionBy(*key, _B).orderBy(*order)
-    inner = b.withColumn("_prev", F.lag(F.struct(*values)).over(w))
-    last = (b.groupBy(*key, _B)
-            .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last")))
+    inner = (_with_bucket(df, bucket)
+             .withColumn("_prev", F.lag(F.struct(*values)).over(w))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    last = inner.where("_is_last").select(*key, _B, F.struct(*values).alias("_last"))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*key).orderBy(_B))) \
                 .select(*key, _B, "_carry").where(F.col("_carry").isNotNull())
     joined = _join_carry(inner, carry, key)
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    out = joined.select(*df.columns, *[prev[v].alias(prefix + v) for v in values])
-    return out
+    return joined.select(*df.columns, *[prev[v].alias(prefix + v) for v in values])
 
 
 def series_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
@@ -74,11 +75,14 @@ def series_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str],
     With ``inclusive`` the row itself counts too.  Null when there is none.
     """
     key = list(key)
-    b = _with_bucket(df, bucket)
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*key, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    inner = b.withColumn("_in", F.max(value).over(w))
-    per_bucket = b.groupBy(*key, _B).agg(F.max(value).alias("_bmax"))
+    w = Window.partitionBy(*key, _B).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    inner = (_with_bucket(df, bucket)
+             .withColumn("_in", F.max(value).over(upto if inclusive else before))
+             .withColumn("_bmax", F.max(value).over(upto))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    per_bucket = inner.where("_is_last").select(*key, _B, "_bmax")
     w2 = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.max("_bmax").over(w2)) \
                       .select(*key, _B, "_carry").where(F.col("_carry").isNotNull())
@@ -87,23 +91,32 @@ def series_running_max(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def series_row_number(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket: Column,
-                      out: str = "row_number", total: str | None = None) -> DataFrame:
+                      out: str = "row_number", total: str | None = None,
+                      first: Sequence[str] = (), first_prefix: str = "first_") -> DataFrame:
     """Add ``out``: 1 for the first row of the key's series, then 2, 3, ...
 
-    With ``total`` also add the series' row count.
+    With ``total`` also add the series' row count; with ``first`` add, as
+    ``first_prefix + c``, the values of the series' first row.
     """
     key = list(key)
-    b = _with_bucket(df, bucket)
     w = Window.partitionBy(*key, _B).orderBy(*order)
-    inner = b.withColumn("_rn", F.row_number().over(w))
-    counts = b.groupBy(*key, _B).agg(F.count(F.lit(1)).alias("_n"))
-    w2 = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w2), F.lit(0)))
+    inner = (_with_bucket(df, bucket)
+             .withColumn("_rn", F.row_number().over(w))
+             .withColumn("_bfirst", F.first(F.struct(*first, F.lit(1).alias("_one"))).over(w))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    counts = inner.where("_is_last").select(*key, _B, F.col("_rn").alias("_n"), "_bfirst")
+    by_bucket = Window.partitionBy(*key).orderBy(_B)
+    carry = (counts
+             .withColumn("_before", F.coalesce(F.sum("_n").over(
+                 by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_kfirst", F.first("_bfirst").over(
+                 by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
     if total:
         carry = carry.withColumn("_total", F.sum("_n").over(Window.partitionBy(*key)))
-    carry = carry.drop("_n")
+    carry = carry.drop("_n", "_bfirst")
     joined = _join_carry(inner, carry, key)
     cols = [*df.columns, (F.col("_rn") + F.col("_before")).cast("int").alias(out)]
     if total:
         cols.append(F.col("_total").cast("bigint").alias(total))
+    cols += [F.col("_kfirst")[c].alias(first_prefix + c) for c in first]
     return joined.select(*cols)

@@ -8,9 +8,9 @@ word with an ideographic character is matched as a substring of the title
 
 The join plan needs no bound on the lexicon's size: titles are cut into
 tokens and into the substrings whose lengths occur among the lexicon's
-ideographic words, and both are equi-joined with the lexicon.  Spark
-broadcasts the lexicon side when its measured size is under the broadcast
-threshold and shuffles both sides otherwise.
+ideographic words, and both are equi-joined with the lexicon.  Adaptive
+execution broadcasts the lexicon side when its measured size is under the
+broadcast threshold and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -37,36 +37,34 @@ def clean_lexicon(entries: DataFrame) -> DataFrame:
 
 
 def score_with_lexicon(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """pos_hits, neg_hits and sentiment_score of each distinct title under ``lexicon``."""
-    lex = clean_lexicon(lexicon)
-    token_words = lex.where(~F.col("is_substring")).select("word", "polarity")
-    sub_words = lex.where(F.col("is_substring")).select("word", "polarity")
-
-    t = titles.select("title").distinct()
-
-    # Token pass: one row per token occurrence, joined on equality.
-    toks = t.select("title", F.explode(english_tokens("title")).alias("word"))
-    token_hits = toks.join(token_words, "word").groupBy("title", "polarity").agg(F.count(F.lit(1)).alias("n"))
-
-    # Substring pass: the distinct substrings of each title whose lengths
-    # occur among the ideographic words (a one-row scalar subquery), joined
-    # on equality, so each word counts once per title.
-    lengths = sub_words.select(F.array_sort(F.collect_set(F.length("word")))).scalar()
-    per_len = t.where(F.col("title").isNotNull()).select("title", F.explode(lengths).alias("len"))
-    starts = per_len.where(F.length("title") >= F.col("len")).select("title", "len", F.explode(F.sequence(
-        F.lit(1), F.length("title") - F.col("len") + 1)).alias("i"))
-    grams = starts.select("title", F.substring("title", F.col("i"), F.col("len")).alias("word")) \
-        .where(F.length("word") > 0).distinct()
-    sub_hits = grams.join(sub_words, "word").groupBy("title", "polarity").agg(F.count(F.lit(1)).alias("n"))
-
-    hits = token_hits.unionByName(sub_hits).groupBy("title").agg(
-        F.sum(F.when(F.col("polarity") == "positive", F.col("n")).otherwise(0)).cast("int").alias("pos_hits"),
-        F.sum(F.when(F.col("polarity") == "negative", F.col("n")).otherwise(0)).cast("int").alias("neg_hits"))
-    h = hits.select(F.col("title").alias("_t"), "pos_hits", "neg_hits")
-    out = t.join(h, t["title"].eqNullSafe(h["_t"]), "left").select(
-        "title", F.coalesce("pos_hits", F.lit(0)).alias("pos_hits"),
-        F.coalesce("neg_hits", F.lit(0)).alias("neg_hits"))
-    return out.select("title", "pos_hits", "neg_hits", score_of_hits("pos_hits", "neg_hits").alias("sentiment_score"))
+    """pos_hits, neg_hits and sentiment_score of each distinct title under ``lexicon``.
+
+    One pass over the distinct titles: each title becomes one row per token
+    (every occurrence) and one row per distinct substring whose length some
+    ideographic word has (the lengths are a one-row scalar subquery), plus a
+    placeholder row when it has neither.  A left join with the lexicon on
+    (word, kind) and one aggregation per title give the hits.
+    """
+    lex = clean_lexicon(lexicon).select(
+        "word", F.when(F.col("is_substring"), F.lit("sub")).otherwise(F.lit("token")).alias("kind"),
+        (F.col("polarity") == "positive").cast("int").alias("pos"),
+        (F.col("polarity") == "negative").cast("int").alias("neg"))
+    lengths = lex.where(F.col("kind") == "sub").select(F.array_sort(F.collect_set(F.length("word")))).scalar()
+
+    t = titles.select("title").distinct().withColumn("_lens", F.coalesce(lengths, F.array().cast("array<int>")))
+    title = F.col("title")
+    n = F.coalesce(F.length(title), F.lit(0))
+    grams = F.array_distinct(F.flatten(F.transform(
+        F.filter(F.col("_lens"), lambda k: k <= n),
+        lambda k: F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(title, i, k)))))
+    pieces = F.concat(
+        F.transform(english_tokens(title), lambda w: F.struct(w.alias("word"), F.lit("token").alias("kind"))),
+        F.transform(grams, lambda g: F.struct(g.alias("word"), F.lit("sub").alias("kind"))))
+    exploded = t.select("title", F.explode_outer(pieces).alias("_p")).select("title", "_p.word", "_p.kind")
+    hits = exploded.join(lex, ["word", "kind"], "left").groupBy("title").agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("int").alias("pos_hits"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("int").alias("neg_hits"))
+    return hits.select("title", "pos_hits", "neg_hits", score_of_hits("pos_hits", "neg_hits").alias("sentiment_score"))
 
 
 def custom_lexicon_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,17 +120,16 @@ def result_history_versions(spark: SparkSession, folder: str, now_ms: int = DEFA
                             bucket_width: int = HISTORY_OFFSET_BUCKET) -> DataFrame:
     """Every row state the upsert wrote, in arrival order, with version numbers.
 
-    Version numbers come from a bucketed running count (a hot id spans many
-    offset buckets); the kept first title comes from a grouped ``min_by``.
+    Version numbers and the kept first title come from a bucketed running
+    count (a hot id spans many offset buckets), so no step gathers a whole
+    id in one task.
     """
     r = enriched_records(spark, folder, now_ms).withColumnRenamed("rank", "rank_num")
     numbered = series_row_number(r, ["id"], ["offset", "partition"], value_bucket("offset", bucket_width),
-                                 out="version", total="_n")
-    first = r.groupBy("id").agg(F.min_by(F.struct("title"), F.struct("offset", "partition")).alias("_f"))
-    out = numbered.drop("title").join(first, "id")
-    return out.select("id", "version", "partition", "offset", F.col("_f.title").alias("title"), "rank_num",
-                      "hot_count", "sentiment_score", "sentiment_label", "event_time",
-                      (F.col("version") == F.col("_n")).alias("is_current"))
+                                 out="version", total="_n", first=["title"])
+    return numbered.select("id", "version", "partition", "offset", F.col("first_title").alias("title"),
+                           "rank_num", "hot_count", "sentiment_score", "sentiment_label", "event_time",
+                           (F.col("version") == F.col("_n")).alias("is_current"))
 
 
 def id_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfeed.plans.core import valid_items_job
+from hotfeed.session import checkpoint_root
 
 
 def shingles(title: str = "title", n: int = 3):
@@ -49,6 +50,10 @@ def similar_pairs(titles: DataFrame, threshold: float = 0.8, bands: int = 24, ro
     vec = tf.transform(t)
     signed = mh.fit(vec).transform(vec).select(
         "title", "sh", F.transform("mh", lambda v: vector_to_array(v)[0]).alias("sig"))
+    # The signed titles feed the banding and both sides of the verification;
+    # a checkpoint in the shared folder computes them once.
+    checkpoint_root(titles.sparkSession)
+    signed = signed.checkpoint(eager=True)
     banded = signed.select("title", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))

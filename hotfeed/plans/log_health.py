@@ -237,6 +237,31 @@ def source_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.where(F.col("source").isNull() | (F.col("source") != F.col("key_text")))
 
 
+def reject_rate_by_key_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly share of undecodable messages per producer key.
+
+    A crawler that starts sending truncated or malformed payloads shows up
+    as a jump in its hourly reject rate.  Each log position counts once; a
+    null key is one group.  Columns: key_text, hour_start, messages,
+    rejected, reject_rate, and top_reason, the most frequent reject reason
+    of the hour (ties go to the first name in alphabetical order; null when
+    nothing was rejected).
+    """
+    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp", "key", "value"))
+    d = decode(m, keep=("topic", "partition", "offset", "timestamp", "key"))
+    pos = topic.distinct_positions(d.select("topic", "partition", "offset", "timestamp", "key", "reason"))
+    per_reason = pos.groupBy(utf8_text("key").alias("key_text"), utc_floor("timestamp", 3600).alias("hour_start"),
+                             "reason").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_reason.groupBy("key_text", "hour_start").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(0)).alias("rejected"),
+        F.min_by("reason", F.when(F.col("reason").isNotNull(),
+                                  F.struct((-F.col("n")).alias("neg_n"), F.col("reason")))).alias("top_reason"))
+    return agg.select("key_text", "hour_start", F.col("messages").cast("bigint"),
+                      F.col("rejected").cast("bigint"), (F.col("rejected") / F.col("messages")).alias("reject_rate"),
+                      "top_reason")
+
+
 def unknown_field_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payload fields outside the item schema, and how many records carry each."""
     m = topic.messages(spark, folder, ("topic", "partition", "offset", "value"))

@@ -25,6 +25,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Streaming state (seen log positions, running counts) lives in
+               # RocksDB rather than on the JVM heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.driver.memory", os.environ.get("HOTFEED_DRIVER_MEMORY", "8g")))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_DIR_CONF, checkpoint_dir)

@@ -116,3 +116,23 @@ def test_per_minute(spark, sf001, recs):
     assert got == dict(agg)
     ends = reports.sentiment_per_minute(spark, sf001).selectExpr("window_end - window_start AS d").distinct()
     assert [r.d for r in ends.collect()] == [dt.timedelta(seconds=60)]
+
+
+def test_reject_rate_by_key_hour(spark, sf001):
+    agg = collections.defaultdict(lambda: [0, collections.Counter()])
+    for m in brute.positions(sf001):
+        _, reason = pymodel.decode(m["value"])
+        key = None if m["key"] is None else m["key"].decode("utf-8", "replace")
+        hour = brute.utc_hour(m["timestamp"].astimezone(dt.timezone.utc).replace(tzinfo=None))
+        a = agg[(key, hour)]
+        a[0] += 1
+        if reason is not None:
+            a[1][reason] += 1
+    got = {(r.key_text, r.hour_start): r for r in log_health.reject_rate_by_key_hour(spark, sf001).collect()}
+    assert set(got) == set(agg)
+    for k, (n, reasons) in agg.items():
+        r = got[k]
+        rej = sum(reasons.values())
+        top = min(reasons.items(), key=lambda kv: (-kv[1], kv[0]))[0] if reasons else None
+        assert (r.messages, r.rejected, r.top_reason) == (n, rej, top)
+        assert close(r.reject_rate, rej / n)

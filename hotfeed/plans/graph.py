@@ -56,14 +56,21 @@ def token_components(spark: SparkSession, folder: str, max_rounds: int = 100) ->
     return labels.join(size, "component").select("token", "component", "size")
 
 
-def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-12,
-                   max_rounds: int = 200) -> DataFrame:
+def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-7,
+                   check_every: int = 8, max_rounds: int = 400) -> DataFrame:
     """PageRank of tokens in the undirected co-occurrence graph.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / deg(u) over neighbours u
-    + D / N), with D the total rank of tokens without neighbours.  Iterates
-    from the uniform vector until the total absolute change drops below
-    ``tol``.
+    + D / N), with D the total rank of tokens without neighbours.
+
+    Isolated tokens all take the same rank, so at the fixed point
+    D = (1 - d) * n0 / (N - d * n0) for n0 isolated tokens.  With D known,
+    each round is one join of the edges with the ranks and one aggregation,
+    with no global sum; each edge carries 1 / deg(src), computed once.
+    Every ``check_every`` rounds the ranks are checkpointed to the shared
+    folder and the largest relative change since the last check is
+    measured; iteration stops below ``tol`` (the remaining error is far
+    below it, since the iteration contracts by at least ``damping`` a round).
     """
     sets = title_token_sets(spark, folder)
     pairs = sets.select(F.explode("toks").alias("src"), "toks") \
@@ -72,20 +79,29 @@ def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol:
     pairs = pairs.checkpoint(eager=True)
     nodes = sets.select(F.explode("toks").alias("token")).distinct()
     deg = pairs.groupBy(F.col("src").alias("token")).agg(F.count(F.lit(1)).alias("deg"))
-    nodes = nodes.join(deg, "token", "left").select("token", F.coalesce("deg", F.lit(0)).alias("deg"))
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    ranks = nodes.select("token", "deg", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = pairs.join(ranks.select(F.col("token").alias("src"), (F.col("rank") / F.col("deg")).alias("c")),
-                             "src").groupBy(F.col("dst").alias("token")).agg(F.sum("c").alias("inflow"))
-        new = ranks.join(contrib, "token", "left").select(
-            "token", "deg", F.col("rank").alias("old"),
-            ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("rank"))
-        new = new.checkpoint(eager=True)
-        delta = new.select(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta is not None and delta < tol:
+    counts = nodes.join(deg, "token", "left").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count_if(F.col("deg").isNull()).alias("n0")).first()
+    n, n0 = counts["n"], counts["n0"]
+    dangling = (1 - damping) * n0 / (n - damping * n0)
+    base = (1 - damping) / n + damping * dangling / n
+    weighted = pairs.join(deg.withColumnRenamed("token", "src"), "src") \
+                    .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True)
+    ranks = deg.select("token", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    last_checked = None
+    for r in range(1, max_rounds + 1):
+        contrib = weighted.join(ranks.withColumnRenamed("token", "src"), "src")
+        ranks_next = contrib.groupBy(F.col("dst").alias("token")).agg(
+            (base + damping * F.sum(F.col("rank") * F.col("w"))).alias("rank"))
+        if r % check_every and r != max_rounds:
+            ranks = ranks_next
+            continue
+        ranks_next = ranks_next.checkpoint(eager=True)
+        change = None
+        if last_checked is not None:
+            change = ranks_next.join(last_checked.select("token", F.col("rank").alias("old")), "token") \
+                .select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks = last_checked = ranks_next
+        if change is not None and change < tol:
             break
-    return ranks.select("token", "rank")
+    isolated = nodes.join(deg, "token", "left_anti").select("token", F.lit(base).alias("rank"))
+    return ranks.select("token", "rank").unionByName(isolated)

@@ -23,16 +23,16 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotfeed.operators.upsert_state import seq_of
+
 RESULT_COLUMNS = ("id", "rank_num", "title", "hot_count", "sentiment_score", "sentiment_label", "event_time")
 OVERWRITTEN = ("rank_num", "hot_count", "sentiment_score", "sentiment_label", "event_time")
 ARRIVAL_ORDER = ("offset", "partition")
 
 
-def arrival_seq(order: Sequence[str] = ARRIVAL_ORDER, tier: Column | None = None) -> Column:
-    cols = [F.col(c) for c in order]
-    if tier is not None:
-        cols = [tier.alias("_tier")] + cols
-    return F.struct(*cols)
+def arrival_seq(order: Sequence[str] = ARRIVAL_ORDER) -> Column:
+    """Arrival order of processed records: offset, then partition."""
+    return F.struct(*[F.col(c) for c in order])
 
 
 def keyed_upsert(arrivals: DataFrame, key: Sequence[str], first: Sequence[str], last: Sequence[str],
@@ -77,12 +77,8 @@ def merge_into(existing: DataFrame, records: DataFrame) -> DataFrame:
     columns from its last arrival; an id not hit keeps its row.  Nothing is
     deleted, and merging the same records again changes nothing.
     """
-    old = existing.select(*RESULT_COLUMNS, _seq(F.lit(0), F.lit(0), F.lit(0)))
-    new = records_to_rows(records).select(*RESULT_COLUMNS, _seq(F.lit(1), F.col("offset"), F.col("partition")))
+    old = existing.select(*RESULT_COLUMNS, seq_of(F.lit(0), F.lit(0), F.lit(0)).alias("_seq"))
+    new = records_to_rows(records).select(
+        *RESULT_COLUMNS, seq_of(F.lit(1), F.col("offset"), F.col("partition")).alias("_seq"))
     return keyed_upsert(old.unionByName(new), ["id"], ["title"], OVERWRITTEN,
                         seq=F.col("_seq"), columns=RESULT_COLUMNS)
-
-
-def _seq(tier: Column, offset: Column, partition: Column) -> Column:
-    return F.struct(tier.cast("int").alias("tier"), offset.cast("bigint").alias("offset"),
-                    partition.cast("int").alias("partition")).alias("_seq")

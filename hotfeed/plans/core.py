@@ -153,5 +153,3 @@ def merge_into_results_job(spark: SparkSession, folder: str, now_ms: int = DEFAU
     existing = read_table(spark, folder, HOT_RESULTS)
     return merge_into(existing, enrich_items_job(spark, folder, now_ms))
 
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["valid_records", "enriched_records", "decoded_messages"]

@@ -1,5 +1,3 @@
-import json
-
 from pyspark.sql import functions as F
 
 import pymodel

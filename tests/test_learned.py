@@ -6,7 +6,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from helpers import rows
 from hotfeed.plans import core, learn
 from hotfeed.streaming import jobs
 

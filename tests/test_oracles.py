@@ -5,7 +5,6 @@ import datetime as dt
 import duckdb
 import pytest
 
-from helpers import close
 from hotfeed.plans import log_health, ratings
 
 CASES = [

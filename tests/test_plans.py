@@ -2,7 +2,7 @@
 
 import pytest
 
-from hotfeed.plans import approx, core, graph, learn, lexicon, log_health, ratings, reports, results, similarity
+from hotfeed.plans import approx, core, learn, lexicon, log_health, ratings, reports, results, similarity
 
 JOBS = {
     "token_hits": core.token_hits_job, "substring_hits": core.substring_hits_job,

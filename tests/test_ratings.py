@@ -1,6 +1,6 @@
 import collections
 
-from helpers import close, rows, table
+from helpers import close, table
 import pymodel
 from hotfeed.plans import lexicon, ratings
 
@@ -42,7 +42,6 @@ def test_agreement_majority_and_pairs(spark, sf001):
 
 
 def test_custom_lexicon_matches_plain_python(spark, sf001):
-    import re
     words = set()
     for e in table(sf001, "lexicon_entries"):
         pol = (e["polarity"] or "").strip().lower()

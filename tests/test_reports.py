@@ -5,7 +5,7 @@ import pytest
 
 import brute
 from helpers import close, rows
-from hotfeed.plans import approx, core, reports
+from hotfeed.plans import approx, reports
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 import brute
 import pymodel
 from helpers import close, rows
-from hotfeed.plans import approx, core, log_health, reports
+from hotfeed.plans import approx, log_health, reports
 
 
 @pytest.fixture(scope="module")

@@ -19,10 +19,10 @@ from hotfeed.functions.normalize import DEFAULT_NOW_MS, now_millis
 from hotfeed.operators.decode import decode
 from hotfeed.operators.enrich import enrich
 from hotfeed.operators.upsert import OVERWRITTEN, RESULT_COLUMNS, records_to_rows
-from hotfeed.operators.upsert_state import merge_batch, visible
+from hotfeed.operators.upsert_state import arrivals_state, merge_state, visible
 from hotfeed.session import checkpoint_root
 from hotfeed.sources import fs, topic
-from hotfeed.streaming.tables import VersionedTable
+from hotfeed.streaming.tables import DeltaLogTable, VersionedTable
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -57,31 +57,32 @@ class IngestSink:
 
     Each micro-batch is decoded once (the decoded batch is persisted for its
     two uses), rejected messages go to ``<base>/rejected/batch=<id>``, and
-    the enriched valid records are merged into ``<base>/results``.
+    the batch's enriched valid records, reduced to one row per id, are
+    written as a delta of the result table in ``<base>/results``, which is
+    compacted every ``compact_every`` batches.
     """
 
-    def __init__(self, base: str, now_ms: int | None = DEFAULT_NOW_MS):
+    def __init__(self, base: str, now_ms: int | None = DEFAULT_NOW_MS, compact_every: int = 32):
         self.base = base
         self.now_ms = now_ms
-        self.results = VersionedTable(fs.join(base, "results"))
+        self.results = DeltaLogTable(fs.join(base, "results"),
+                                     lambda rows: merge_state(rows, ["id"], ["title"], OVERWRITTEN),
+                                     compact_every)
         self.rejected_path = fs.join(base, "rejected")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = batch.persist()
         try:
             (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
              .write.mode("overwrite").parquet(fs.join(self.rejected_path, f"batch={batch_id:012d}")))
             valid = decoded.where(F.col("is_valid")).drop("is_valid", "reason", "value_text")
             records = records_to_rows(enrich(valid, F.col("_now")))
-            prev = self.results.latest(spark, before=batch_id)
-            table = merge_batch(prev, records, ["id"], ["title"], OVERWRITTEN)
-            self.results.write(table, batch_id)
+            self.results.write_batch(arrivals_state(records, ["id"], ["title"], OVERWRITTEN), batch_id)
         finally:
             decoded.unpersist()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        t = self.results.latest(spark)
+        t = self.results.state(spark)
         if t is None:
             return spark.createDataFrame([], "id string, rank_num int, title string, hot_count bigint, "
                                              "sentiment_score int, sentiment_label string, event_time bigint")
@@ -93,7 +94,7 @@ class IngestSink:
 
 def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DEFAULT_NOW_MS,
                  tap: bool = False, tap_label: str = topic.RAW_TAP_LABEL, available_now: bool = True,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, compact_every: int = 32):
     """Start the ingest job; returns (sink, queries).
 
     ``tap`` adds the labelled console print of every raw message; it is a
@@ -104,7 +105,7 @@ def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DE
     # The clock is resolved in the streaming plan: Spark fixes current time
     # per micro-batch and logs it, so a replayed batch sees the same value.
     decoded = decoded.withColumn("_now", now_millis(now_ms))
-    sink = IngestSink(base, now_ms)
+    sink = IngestSink(base, now_ms, compact_every)
     queries = [_run(decoded.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now)]
     if tap:
         lines = topic.raw_tap_lines(src, tap_label).select("line")

@@ -32,25 +32,29 @@ def test_ingest_equals_batch_across_batches_and_restart(spark, sf001, split_dump
     for f in files[:3]:
         os.link(os.path.join(split_dump, f), live / f)
     base = str(tmp_path / "job")
-    sink, qs = jobs.start_ingest(spark, str(live), base, max_files_per_trigger=1)
+    sink, qs = jobs.start_ingest(spark, str(live), base, max_files_per_trigger=1, compact_every=2)
     jobs._finish(*qs)
     # restart from the checkpoint after more files arrive
     for f in files[3:]:
         os.link(os.path.join(split_dump, f), live / f)
-    sink, qs = jobs.start_ingest(spark, str(live), base, max_files_per_trigger=1)
+    sink, qs = jobs.start_ingest(spark, str(live), base, max_files_per_trigger=1, compact_every=2)
     jobs._finish(*qs)
+    assert sink.results.snapshots._versions(spark)
     assert rows(sink.table(spark), *COLS) == batch
     rejected = sink.quarantine(spark)
     assert rejected.count() == core.rejected_messages_job(spark, sf001).count()
     # a batch delivered twice leaves the table as it was
-    last = max(sink.results._versions(spark))
+    last = max(sink.results._deltas(spark))
     src = spark.read.parquet(*[os.path.join(split_dump, f) for f in files[-1:]])
     from hotfeed.operators.decode import decode
     from pyspark.sql import functions as F
     again = decode(src.select("partition", "offset", "value"), keep=("partition", "offset")) \
         .withColumn("_now", F.lit(1796083200000).cast("bigint"))
+    assert (last + 1) % 2 == 0  # the replayed batch also compacts
     sink(again, last)
     assert rows(sink.table(spark), *COLS) == batch
+    assert rows(sink.results.state(spark, upto=last - 1).drop("_first_seq", "_last_seq")
+                .select(*COLS)) != batch
 
 
 def test_monitors_equal_batch(spark, sf001, split_dump):

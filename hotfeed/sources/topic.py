@@ -43,15 +43,25 @@ def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS, for_deco
     return spread(df) if for_decoding else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+# Scans estimated above this size are never redistributed before decoding.
+SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
+
+
+def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
+    """Spread a small scan that yields fewer partitions than the session has cores.
 
     A small dump stored as one Parquet row group is read by a single task,
     and the per-row decode would then use one core.  Such a scan is
-    redistributed round-robin; a scan that already has enough partitions
-    (any large dump) is returned as it is, with no exchange.
+    redistributed round-robin.  A scan that already has enough partitions,
+    or whose estimated size (the optimizer's statistics, no job) exceeds
+    ``limit_bytes``, is returned as it is: a large dump is never shuffled
+    just to be decoded.
     """
     try:
+        est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = est if isinstance(est, int) else int(est.toString())
+        if size > limit_bytes:
+            return df
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:

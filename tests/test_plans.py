@@ -47,3 +47,13 @@ def test_scans_are_pruned(spark, sf0001):
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
     plan = core.record_id_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+
+
+def test_small_scans_spread_large_ones_not(spark, sf001):
+    from hotfeed.sources import topic
+
+    small = topic.messages(spark, sf001, ("partition", "offset", "value"))
+    assert "RoundRobinPartitioning" in small._jdf.queryExecution().executedPlan().toString()
+    raw = spark.read.parquet(f"{sf001}/topic_messages.parquet").select("partition", "offset", "value")
+    kept = topic.spread(raw, limit_bytes=1024)
+    assert "RoundRobinPartitioning" not in kept._jdf.queryExecution().executedPlan().toString()

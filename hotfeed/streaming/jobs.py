@@ -30,9 +30,9 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return fs.join(checkpoint_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def _run(writer, checkpoint: str, available_now: bool = True, interval: str = "2 seconds"):
     w = writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="2 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
@@ -94,7 +94,8 @@ class IngestSink:
 
 def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DEFAULT_NOW_MS,
                  tap: bool = False, tap_label: str = topic.RAW_TAP_LABEL, available_now: bool = True,
-                 max_files_per_trigger: int | None = None, compact_every: int = 32):
+                 max_files_per_trigger: int | None = None, compact_every: int = 32,
+                 interval: str = "2 seconds"):
     """Start the ingest job; returns (sink, queries).
 
     ``tap`` adds the labelled console print of every raw message; it is a
@@ -106,11 +107,11 @@ def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DE
     # per micro-batch and logs it, so a replayed batch sees the same value.
     decoded = decoded.withColumn("_now", now_millis(now_ms))
     sink = IngestSink(base, now_ms, compact_every)
-    queries = [_run(decoded.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now)]
+    queries = [_run(decoded.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now, interval)]
     if tap:
         lines = topic.raw_tap_lines(src, tap_label).select("line")
         queries.append(_run(lines.writeStream.format("console").option("truncate", "false"),
-                            fs.join(base, "_tap_checkpoint"), available_now))
+                            fs.join(base, "_tap_checkpoint"), available_now, interval))
     return sink, queries
 
 

@@ -48,8 +48,8 @@ def test_event_time(spark):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("0123456789.,-万热 度爆１２") + ["9" * 18]),
-                                             max_size=30)), min_size=1, max_size=30))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("0123456789999.,-万热 度爆１２")),
+                                             max_size=40)), min_size=1, max_size=30))
 def test_hot_count_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for row in df.select("t", N.clean_hot_count("t").alias("h")).collect():

@@ -70,7 +70,7 @@ def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol:
     Every ``check_every`` rounds the ranks are checkpointed to the shared
     folder and the largest relative change since the last check is
     measured; iteration stops below ``tol`` (the remaining error is far
-    below it, since the iteration contracts by at least ``damping`` a round).
+    below it, since each iteration shrinks the error by at least a factor ``damping``).
     """
     sets = title_token_sets(spark, folder)
     pairs = sets.select(F.explode("toks").alias("src"), "toks") \

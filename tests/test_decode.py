@@ -7,8 +7,8 @@ from hotfeed.plans import core
 
 # Payloads made up for the test, one per decoding rule.
 CASES = [
-    ('{"rank":1,"title":"很好","url":"http://t","hot_count":100,"first_crawled":1700000000,"source":"weibo"}',
-     {"rank": 1, "title": "很好", "hot_count": "100", "first_crawled": 1700000000, "source": "weibo"}),
+    ('{"rank":1,"title":"很好","url":"http://t","hot_count":100,"first_crawled":1700000000,"source":"crawler-a"}',
+     {"rank": 1, "title": "很好", "hot_count": "100", "first_crawled": 1700000000, "source": "crawler-a"}),
     ('{"title":true}', {"rank": 0, "title": "true", "hot_count": None, "first_crawled": 0, "source": None}),
     ('{}', {"rank": 0, "title": None, "hot_count": None, "first_crawled": 0, "source": None}),
     ('{"rank":null}', {"rank": 0, "title": None, "hot_count": None, "first_crawled": 0, "source": None}),

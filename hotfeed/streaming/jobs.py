@@ -55,8 +55,8 @@ def _source(spark: SparkSession, source, max_files_per_trigger: int | None) -> D
 class IngestSink:
     """foreachBatch body of the ingest job: quarantine plus keyed upsert.
 
-    Each micro-batch is decoded once (the decoded batch is persisted for its
-    two uses), rejected messages go to ``<base>/rejected/batch=<id>``, and
+    Each micro-batch of raw messages is decoded once (the decoded batch is
+    persisted for its two uses), rejected messages go to ``<base>/rejected/batch=<id>``, and
     the batch's enriched valid records, reduced to one row per id, are
     written as a delta of the result table in ``<base>/results``, which is
     compacted every ``compact_every`` batches.
@@ -71,7 +71,9 @@ class IngestSink:
         self.rejected_path = fs.join(base, "rejected")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
+        """``batch`` holds raw messages: partition, offset, value and the batch clock ``_now``."""
+        raw = topic.spread(batch.select("partition", "offset", "value", "_now"))
+        decoded = decode(raw, keep=("partition", "offset", "_now")).persist()
         try:
             (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
              .write.mode("overwrite").parquet(fs.join(self.rejected_path, f"batch={batch_id:012d}")))
@@ -102,12 +104,13 @@ def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DE
     separate query, so it changes no other output.
     """
     src = _source(spark, source, max_files_per_trigger)
-    decoded = decode(src.select("partition", "offset", "value"), keep=("partition", "offset"))
     # The clock is resolved in the streaming plan: Spark fixes current time
     # per micro-batch and logs it, so a replayed batch sees the same value.
-    decoded = decoded.withColumn("_now", now_millis(now_ms))
+    # Decoding happens in the batch function, where a small batch can be
+    # spread over the cores first.
+    raw = src.select("partition", "offset", "value", now_millis(now_ms).alias("_now"))
     sink = IngestSink(base, now_ms, compact_every)
-    queries = [_run(decoded.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now, interval)]
+    queries = [_run(raw.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now, interval)]
     if tap:
         lines = topic.raw_tap_lines(src, tap_label).select("line")
         queries.append(_run(lines.writeStream.format("console").option("truncate", "false"),

@@ -46,10 +46,8 @@ def test_ingest_equals_batch_across_batches_and_restart(spark, sf001, split_dump
     # a batch delivered twice leaves the table as it was
     last = max(sink.results._deltas(spark))
     src = spark.read.parquet(*[os.path.join(split_dump, f) for f in files[-1:]])
-    from hotfeed.operators.decode import decode
     from pyspark.sql import functions as F
-    again = decode(src.select("partition", "offset", "value"), keep=("partition", "offset")) \
-        .withColumn("_now", F.lit(1796083200000).cast("bigint"))
+    again = src.select("partition", "offset", "value", F.lit(1796083200000).cast("bigint").alias("_now"))
     assert (last + 1) % 2 == 0  # the replayed batch also compacts
     sink(again, last)
     assert rows(sink.table(spark), *COLS) == batch

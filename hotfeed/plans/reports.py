@@ -220,6 +220,21 @@ def time_to_top(spark: SparkSession, folder: str) -> DataFrame:
         "title", "first_seen", "first_top", F.floor(micros / 1_000_000).cast("bigint").alias("seconds_to_top"))
 
 
+def rank_one_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the titles seen at rank 1: how often, from when to when, by how many sources.
+
+    Columns: day, title, records (rank-1 records that day), first_top and
+    last_top (their earliest and latest timestamps), sources (distinct
+    crawler sources, a null source counting as one).
+    """
+    v = valid_records(spark, folder, extra=("timestamp",)).where(
+        F.col("title").isNotNull() & (F.col("rank") == 1))
+    return v.groupBy(utc_day("timestamp").alias("day"), "title").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_top"),
+        F.max("timestamp").alias("last_top"),
+        (F.count_distinct("source") + F.max(F.col("source").isNull().cast("int"))).alias("sources"))
+
+
 def rank_moves(spark: SparkSession, folder: str, bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
     """Rank changes of each (source, title) series in time order."""
     v = valid_records(spark, folder, extra=("timestamp",)).where(F.col("title").isNotNull())

@@ -136,3 +136,18 @@ def test_reject_rate_by_key_hour(spark, sf001):
         top = min(reasons.items(), key=lambda kv: (-kv[1], kv[0]))[0] if reasons else None
         assert (r.messages, r.rejected, r.top_reason) == (n, rej, top)
         assert close(r.reject_rate, rej / n)
+
+
+def test_rank_one_daily(spark, sf001, recs):
+    agg = {}
+    for r in recs:
+        if r["title"] is None or r["rank"] != 1:
+            continue
+        k = (brute.utc_day(r["ts"]), r["title"])
+        a = agg.setdefault(k, [0, r["ts"], r["ts"], set()])
+        a[0] += 1
+        a[1] = min(a[1], r["ts"])
+        a[2] = max(a[2], r["ts"])
+        a[3].add(r["source"])
+    want = sorted(((d, t, n, a, b, len(s)) for (d, t), (n, a, b, s) in agg.items()), key=repr)
+    assert want and rows(reports.rank_one_daily(spark, sf001)) == want

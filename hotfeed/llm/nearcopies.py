@@ -47,24 +47,31 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
-    """Sorted 64-bit hashes of the distinct shingles of each text.
+def hashed_words(texts: list[str], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts in a row, and where each text's begin and end.
 
-    Words are separated by white space of ASCII; a text with fewer than
-    ``words`` words is one shingle, one without words has none.
+    ``between`` marks the bytes that separate words.
     """
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join([*raw, b""]), np.uint8)
-    inside = np.flatnonzero(~SPACE[data])
+    inside = np.flatnonzero(~between[data])
     if not len(inside):
-        return [np.zeros(0, np.uint64) for _ in texts]
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     first = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
     size = np.diff(first, append=len(inside))
     powers = np.multiply.accumulate(np.full(int(size.max()), PLACE))
     letters = LETTER[data[inside]] * powers[np.arange(len(inside)) - np.repeat(first, size)]
     word = mixed(np.add.reduceat(letters, first) + size.astype(np.uint64))
-    ends = np.cumsum([len(r) + 1 for r in raw])
-    cuts = np.searchsorted(inside[first], [0, *ends])
+    return word, np.searchsorted(inside[first], np.cumsum([0, *(len(r) + 1 for r in raw)]))
+
+
+def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of the distinct shingles of each text.
+
+    Words are separated by white space of ASCII; a text with fewer than
+    ``words`` words is one shingle, one without words has none.
+    """
+    word, cuts = hashed_words(texts)
     out = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         k = min(words, b - a)

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hotfeed.functions.text import col_of, english_tokens
+from hotfeed.functions.text import OUTER_SPACE, col_of, english_tokens
 
 # Built-in lexicon of the feed: English words matched as whole tokens.
 POSITIVE_ENGLISH = ("good", "great", "happy", "love", "like", "excellent", "positive", "awesome")
@@ -161,5 +161,5 @@ def sentiment_label(text: Column | str, lexicon: Lexicon = BUILTIN_LEXICON) -> C
 
 def normalize_rated_label(sentiment: Column | str) -> Column:
     """A human rating trimmed and upper-cased; null unless it names a label."""
-    s = F.upper(F.trim(col_of(sentiment)))
+    s = F.upper(F.regexp_replace(col_of(sentiment), OUTER_SPACE, ""))
     return F.when(s.isin(list(LABELS)), s)

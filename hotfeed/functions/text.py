@@ -46,3 +46,7 @@ def has_ideograph(text: Column | str) -> Column:
 
 def has_ascii_letter(text: Column | str) -> Column:
     return F.coalesce(col_of(text).rlike("[A-Za-z]"), F.lit(False))
+
+
+#: White space of any kind at either end of a text.
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"

@@ -28,6 +28,10 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / MICROS_PER_DAY).cast("int"))
 
 
+LAST_DAY = 2_932_896  # 9999-12-31, in days since 1970-01-01
+
+
 def utc_day_of_millis(ms: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(col_of(ms) / 86_400_000).cast("int"))
+    """UTC calendar date of epoch milliseconds, or null after the year 9999."""
+    day = F.floor(col_of(ms) / 86_400_000)
+    return F.date_from_unix_date(F.when(day <= LAST_DAY, day).try_cast("int"))

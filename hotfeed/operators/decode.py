@@ -47,6 +47,9 @@ _PARSE_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "allowNumericLeadingZeros": "false",
 }
+# Puts quotes around numbers that stand outside strings, so that they read as text.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_TEXT_SCHEMA = ", ".join(f"{f} string" for f in TEXT_FIELDS) + f", {_CORRUPT} string"
 _DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -76,8 +79,9 @@ def _integral(v: Column, kind: Column, target: str) -> Column:
                   F.try_variant_get(v, "$", "decimal(38,18)").try_cast(target)))
 
 
-def _text(v: Column, kind: Column) -> Column:
-    return F.when(~kind.isin("absent", "null") & ~_is_container(kind), v.cast("string"))
+def _text(v: Column, kind: Column, written: Column) -> Column:
+    return F.when(_is_number(kind), written) \
+            .when(~kind.isin("absent", "null") & ~_is_container(kind), v.cast("string"))
 
 
 def parse_payload(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -107,10 +111,16 @@ def decode(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None
     # Each field's token type is projected once; the coercions below read it.
     typed = parsed.select(*keep, value_col, "value_text", "_p",
                           *[_kind(p[f]).alias(f"_k_{f}") for f in ITEM_FIELDS])
+    # A number in a text field keeps its spelling (1.50, 1e3): such payloads are read again with quoted numbers.
+    numeric = F.lit(False)
+    for f in TEXT_FIELDS:
+        numeric = numeric | _is_number(F.col(f"_k_{f}"))
+    quoted = F.from_json(F.regexp_replace("value_text", _NUMBER, '$1"$2"'), _TEXT_SCHEMA, _PARSE_OPTIONS)
+    typed = typed.withColumn("_w", F.when(F.coalesce(numeric, F.lit(False)), quoted))
     fields = {}
     for f in ITEM_FIELDS:
         k = F.col(f"_k_{f}")
-        fields[f] = _integral(p[f], k, INTEGRAL_FIELDS[f]) if f in INTEGRAL_FIELDS else _text(p[f], k)
+        fields[f] = _integral(p[f], k, INTEGRAL_FIELDS[f]) if f in INTEGRAL_FIELDS else _text(p[f], k, F.col("_w")[f])
     coerced = typed.select(*keep, value_col, "value_text", p[_CORRUPT].alias("_corrupt"), p.isNull().alias("_null"),
                            *[fields[f].alias(f) for f in ITEM_FIELDS],
                            *[_is_container(F.col(f"_k_{f}")).alias(f"_c_{f}") for f in TEXT_FIELDS])
@@ -120,10 +130,13 @@ def decode(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | None
 
     raw = F.col(value_col)
     text = F.col("value_text")
+    plain = F.from_json(text, _TEXT_SCHEMA, _PARSE_OPTIONS)
     reason = (F.when(raw.isNull(), F.lit("null_value"))
               .when(text.rlike(JSON_BLANK), F.lit("blank"))
               .when(F.col("_null") | F.col("_corrupt").isNotNull(),
                     F.when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+                    # An object that only the typed parse refuses has a field with a repeated name inside.
+                    .when(plain.isNotNull() & plain[_CORRUPT].isNull(), F.lit("bad_field"))
                     .otherwise(F.lit("not_json")))
               .when(~fields_ok, F.lit("bad_field")))
     out = coerced.select(*keep, "value_text", reason.alias("reason"), *ITEM_FIELDS) \

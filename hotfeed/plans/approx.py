@@ -11,6 +11,7 @@ from pyspark.sql.functions import pandas_udf
 from hotfeed.functions.normalize import DEFAULT_NOW_MS
 from hotfeed.functions.timeutil import utc_day
 from hotfeed.plans.core import enriched_records, valid_records
+from hotfeed.session import checkpoint_root
 
 
 def distinct_titles_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -41,10 +42,10 @@ def heavy_hitter_titles_approx(spark: SparkSession, folder: str, share: float =
     side, so the count is exact at no extra cost; the total is a one-row
     scalar subquery.
     """
-    v = valid_records(spark, folder)
-    n = v.select(F.count(F.lit(1))).scalar()
-    per = v.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    return per.where(F.col("n") >= n * share).select("title", F.col("n").cast("double").alias("est_records"))
+    checkpoint_root(spark)
+    per = valid_records(spark, folder).groupBy("title").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n = per.select(F.sum("n")).scalar()
+    return per.where(F.col("title").isNotNull() & (F.col("n") >= n * share)).select("title", F.col("n").cast("double").alias("est_records"))
 
 
 def nfkc_fold_udf():

@@ -51,15 +51,15 @@ def valid_records(spark: SparkSession, folder: str, extra: tuple[str, ...] = ())
     return topic.distinct_positions(v).drop("topic")
 
 
-def rejected_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of undecodable messages: position, raw text and reason."""
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable messages: position, raw text and reason."""
     d = decoded_messages(spark, folder)
     return d.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages were rejected for each reason (repeats included)."""
-    return (rejected_messages_job(spark, folder).groupBy("reason")
+    return (rejected_messages(spark, folder).groupBy("reason")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -148,8 +148,6 @@ def upsert_by_title_rank_job(spark: SparkSession, folder: str, now_ms: int = DEF
     return upsert_by_title_rank(enrich_items_job(spark, folder, now_ms))
 
 
-def merge_into_results_job(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
-    """The existing result table after applying every valid message."""
-    existing = read_table(spark, folder, HOT_RESULTS)
-    return merge_into(existing, enrich_items_job(spark, folder, now_ms))
-
+def merged_results(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """The existing result table as it will be after applying every valid message."""
+    return merge_into(read_table(spark, folder, HOT_RESULTS), enrich_items_job(spark, folder, now_ms))

@@ -9,10 +9,13 @@ costs one round, not the whole run.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfeed.functions.text import english_tokens
+from hotfeed.operators.components import connected_components
 from hotfeed.plans.core import valid_records
 from hotfeed.session import checkpoint_root
 
@@ -23,41 +26,26 @@ def title_token_sets(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.size("toks") > 0).distinct()
 
 
-def token_components(spark: SparkSession, folder: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the token graph by min-label propagation.
+def token_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the token graph.
 
     Each title links its tokens to its smallest token (a star), which keeps
     the same connectivity as linking every pair without emitting all pairs.
-    Every round each token takes the smallest label among itself and its
-    neighbours, until no label changes.  Columns: token, component (the
-    smallest token of the component in code-point order), size.
+    Columns: token, component (the smallest token of the component in
+    code-point order), size.
     """
-    sets = title_token_sets(spark, folder)
-    star = sets.select(F.col("toks")[0].alias("hub"), F.explode("toks").alias("tok"))
-    edges = star.where(F.col("hub") != F.col("tok"))
-    und = edges.select(F.col("hub").alias("src"), F.col("tok").alias("dst")) \
-               .unionByName(edges.select(F.col("tok").alias("src"), F.col("hub").alias("dst"))).distinct()
     checkpoint_root(spark)
-    und = und.checkpoint(eager=True)
-    labels = sets.select(F.explode("toks").alias("token")).distinct().withColumn("component", F.col("token"))
-    labels = labels.checkpoint(eager=True)
-    for i in range(max_rounds):
-        incoming = und.join(labels.withColumnRenamed("token", "src"), "src") \
-                      .groupBy(F.col("dst").alias("token")).agg(F.min("component").alias("cand"))
-        nxt = labels.join(incoming, "token", "left").select(
-            "token", F.least("component", F.coalesce("cand", "component")).alias("component"),
-            (F.col("cand") < F.col("component")).alias("_changed"))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
+    sets = title_token_sets(spark, folder).checkpoint()
+    star = sets.select(F.col("toks")[0].alias("hub"), F.explode("toks").alias("token"))
+    linked = connected_components(star).withColumnRenamed("node", "token")
+    labels = star.select("token").distinct().join(linked, "token", "left") \
+                 .select("token", F.coalesce("component", "token").alias("component"))
     size = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(size, "component").select("token", "component", "size")
 
 
 def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol: float = 1e-7,
-                   check_every: int = 8, max_rounds: int = 400) -> DataFrame:
+                   check_every: int = 8) -> DataFrame:
     """PageRank of tokens in the undirected co-occurrence graph.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / deg(u) over neighbours u
@@ -88,11 +76,11 @@ def token_pagerank(spark: SparkSession, folder: str, damping: float = 0.85, tol:
                     .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True)
     ranks = deg.select("token", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     last_checked = None
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         contrib = weighted.join(ranks.withColumnRenamed("token", "src"), "src")
         ranks_next = contrib.groupBy(F.col("dst").alias("token")).agg(
             (base + damping * F.sum(F.col("rank") * F.col("w"))).alias("rank"))
-        if r % check_every and r != max_rounds:
+        if r % check_every:
             ranks = ranks_next
             continue
         ranks_next = ranks_next.checkpoint(eager=True)

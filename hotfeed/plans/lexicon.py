@@ -19,18 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfeed.functions.sentiment import score_of_hits
-from hotfeed.functions.text import IDEOGRAPH_CLASS, english_tokens
+from hotfeed.functions.text import OUTER_SPACE, IDEOGRAPH_CLASS, english_tokens
 from hotfeed.plans.core import valid_items_job
 from hotfeed.sources.tables import LEXICON_ENTRIES, read_table
 
 
-_TRIM = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-
-
 def clean_lexicon(entries: DataFrame) -> DataFrame:
     """Distinct (word, polarity, is_substring) rows of a raw lexicon table."""
-    pol = F.lower(F.regexp_replace(F.col("polarity"), _TRIM, ""))
-    word = F.lower(F.regexp_replace(F.col("word"), _TRIM, ""))
+    pol = F.lower(F.regexp_replace(F.col("polarity"), OUTER_SPACE, ""))
+    word = F.lower(F.regexp_replace(F.col("word"), OUTER_SPACE, ""))
     clean = entries.select(word.alias("word"), pol.alias("polarity")) \
         .where(F.col("polarity").isin("positive", "negative") & (F.col("word") != "")).distinct()
     return clean.withColumn("is_substring", F.col("word").rlike(IDEOGRAPH_CLASS))

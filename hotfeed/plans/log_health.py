@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotfeed.functions.normalize import DEFAULT_NOW_MS
 from hotfeed.functions.text import utf8_text
 from hotfeed.functions.timeutil import utc_floor
 from hotfeed.operators.decode import decode
-from hotfeed.operators.enrich import enrich
 from hotfeed.operators.series import series_lag, series_running_max, value_bucket
-from hotfeed.operators.upsert import upsert_by_id
 from hotfeed.plans.core import valid_records
 from hotfeed.sources import topic
 from hotfeed.sources.tables import GROUP_OFFSETS, MESSAGE_COLUMNS, read_table
@@ -94,7 +91,7 @@ def raw_tap_lines(spark: SparkSession, folder: str, label: str = topic.RAW_TAP_L
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """The log with each (topic, partition, offset) once; producer retries stay."""
-    return topic.distinct_positions(topic.messages(spark, folder, MESSAGE_COLUMNS, for_decoding=False))
+    return topic.distinct_positions(topic.messages(spark, folder, MESSAGE_COLUMNS))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +118,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: distinct offsets, offset range, missing positions, time range."""
-    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"), for_decoding=False)
+    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"))
     agg = m.groupBy("topic", "partition").agg(
         F.count_distinct("offset").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
@@ -133,7 +130,7 @@ def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, folder: str, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """Every run of missing offsets strictly inside a partition's offset range."""
-    pos = topic.messages(spark, folder, ("topic", "partition", "offset"), for_decoding=False).distinct()
+    pos = topic.messages(spark, folder, ("topic", "partition", "offset")).distinct()
     lagged = series_lag(pos, ["topic", "partition"], ["offset"], value_bucket("offset", bucket_width), ["offset"])
     gaps = lagged.where(F.col("offset") - F.col("prev_offset") > 1)
     return gaps.select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_start"),
@@ -148,7 +145,7 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = LATE_THR
     high_ts is the largest create time among earlier offsets of the same
     partition; lateness is how far the record's own time lies behind it.
     """
-    pos = topic.distinct_positions(topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp"), for_decoding=False))
+    pos = topic.distinct_positions(topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp")))
     with_high = series_running_max(pos, ["topic", "partition"], ["offset"], value_bucket("offset", bucket_width),
                                    "timestamp", "high_ts")
     lateness = (F.unix_micros("high_ts") - F.unix_micros("timestamp")).cast("bigint")
@@ -159,7 +156,7 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_ms: int = LATE_THR
 
 def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly payload volume per partition: records, bytes, largest payload, null values."""
-    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp", "value"), for_decoding=False)
+    m = topic.messages(spark, folder, ("topic", "partition", "offset", "timestamp", "value"))
     sized = m.select("topic", "partition", "offset", "timestamp",
                      F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint").alias("_bytes"),
                      F.col("value").isNull().alias("_null"))
@@ -185,20 +182,24 @@ def latest_commits(spark: SparkSession, folder: str) -> DataFrame:
     return latest_commits_of(read_table(spark, folder, GROUP_OFFSETS))
 
 
-def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, folder: str, bucket_width: int = OFFSET_BUCKET) -> DataFrame:
     """How far each group is behind the end of each partition.
 
-    The positions table has one row per group and partition, so joining it
-    to the distinct offsets multiplies no row by more than the number of
-    groups; the counts are then reduced with partial aggregation.
+    Offsets are counted once per partition and bucket of ``bucket_width``
+    offsets.  A group's pending records are the counts of the buckets after
+    its position plus the single offsets of the position's own bucket.
     """
-    pos = latest_commits(spark, folder).select("group_id", "topic", "partition",
-                                                F.col("committed_offset").alias("position"))
-    offsets = topic.messages(spark, folder, ("topic", "partition", "offset"), for_decoding=False).distinct()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (offsets.join(pos, ["topic", "partition"])
-               .where(F.col("offset") >= F.col("position"))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending_records")))
+    bucket = lambda c: F.floor(F.col(c) / bucket_width).alias("bucket")
+    pos = latest_commits(spark, folder).select("group_id", "topic", "partition", F.col("committed_offset").alias("position"))
+    offsets = topic.messages(spark, folder, ("topic", "partition", "offset")).distinct()
+    counts = offsets.groupBy("topic", "partition", bucket("offset")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("offset").alias("last"))
+    ends = counts.groupBy("topic", "partition").agg((F.max("last") + 1).alias("end_offset"))
+    later = pos.join(counts, ["topic", "partition"]).where(F.col("bucket") > F.floor(F.col("position") / bucket_width)) \
+               .select("group_id", "topic", "partition", "n")
+    own = offsets.withColumn("bucket", bucket("offset")).join(pos.withColumn("bucket", bucket("position")), ["topic", "partition", "bucket"]) \
+                 .where(F.col("offset") >= F.col("position")).select("group_id", "topic", "partition", F.lit(1).cast("bigint").alias("n"))
+    pending = later.unionByName(own).groupBy("group_id", "topic", "partition").agg(F.sum("n").alias("pending_records"))
     out = (pos.join(ends, ["topic", "partition"], "left")
            .join(pending, ["group_id", "topic", "partition"], "left"))
     return out.select("group_id", "topic", "partition", "position", "end_offset",
@@ -213,23 +214,6 @@ def resume_positions(commits: DataFrame, group: str) -> DataFrame:
             .select("topic", "partition", F.col("committed_offset").alias("start_offset")))
 
 
-def resume_from_commit(spark: SparkSession, folder: str, group: str = "trend-sink",
-                       now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
-    """Result table rebuilt from each partition's committed position onward.
-
-    Records before the group's position have no effect; a partition the
-    group never committed is read from its first record.
-    """
-    msgs = topic.messages(spark, folder, ("topic", "partition", "offset", "value"))
-    starts = resume_positions(read_table(spark, folder, GROUP_OFFSETS), group)
-    pending = (msgs.join(starts, ["topic", "partition"], "left")
-               .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
-               .drop("start_offset"))
-    d = decode(pending, keep=("partition", "offset"))
-    valid = d.where(F.col("is_valid")).drop("is_valid", "reason", "value_text")
-    return upsert_by_id(enrich(valid, now_ms))
-
-
 def source_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records whose producer key and payload source disagree."""
     v = valid_records(spark, folder, extra=("key",)).where(F.col("key").isNotNull())

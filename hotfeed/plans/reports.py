@@ -20,6 +20,7 @@ from hotfeed.functions.timeutil import utc_day, utc_floor
 from hotfeed.operators.series import series_lag, series_running_max, time_bucket
 from hotfeed.operators.upsert import upsert_by_id
 from hotfeed.plans.core import enriched_records, valid_records
+from hotfeed.session import checkpoint_root
 
 # Width of the time slices ordered per-title scans are split into.
 SERIES_BUCKET_SECONDS = 3600
@@ -126,7 +127,7 @@ def sentiment_per_minute(spark: SparkSession, folder: str, now_ms: int = DEFAULT
     r = _records(spark, folder, now_ms)
     ws = utc_floor("timestamp", 60)
     return (r.groupBy(ws.alias("window_start"), "sentiment_label")
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("hot_count").alias("hot_count_sum"))
+            .agg(F.count(F.lit(1)).alias("records"), F.try_sum("hot_count").alias("hot_count_sum"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
                     "sentiment_label", "records", "hot_count_sum"))
 
@@ -253,7 +254,7 @@ def hot_count_spikes(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW
     lagged = series_lag(r, ["title"], ["ts", "partition", "offset"], time_bucket("ts", bucket_seconds),
                         ["hot_count"])
     prev = F.col("prev_hot_count")
-    spikes = lagged.where((prev > 0) & (F.col("hot_count") >= prev * factor))
+    spikes = lagged.where((prev > 0) & (F.col("hot_count") >= prev.cast("decimal(20,0)") * factor))
     return spikes.select("partition", "offset", "title", "ts", "prev_hot_count", "hot_count",
                          (F.col("hot_count") / prev).alias("ratio"))
 
@@ -287,7 +288,7 @@ def results_label_summary(spark: SparkSession, folder: str, now_ms: int = DEFAUL
     from hotfeed.plans.core import enrich_items_job
     table = upsert_by_id(enrich_items_job(spark, folder, now_ms))
     return table.groupBy("sentiment_label").agg(
-        F.count(F.lit(1)).alias("ids"), F.sum("hot_count").cast("bigint").alias("hot_count_sum"),
+        F.count(F.lit(1)).alias("ids"), F.try_sum("hot_count").cast("bigint").alias("hot_count_sum"),
         F.max("hot_count").alias("max_hot_count"), F.count_if(F.col("title").isNull()).alias("null_titles"))
 
 
@@ -297,9 +298,9 @@ def id_skew_top(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS,
     The total is a one-row scalar subquery; the top-k is a sort with limit,
     which Spark runs as a per-partition top-k and a final merge.
     """
-    r = enriched_records(spark, folder, now_ms)
-    per_id = r.groupBy("id").agg(F.count(F.lit(1)).alias("arrivals"))
-    total = r.select(F.count(F.lit(1))).scalar()
+    checkpoint_root(spark)
+    per_id = enriched_records(spark, folder, now_ms).groupBy("id").agg(F.count(F.lit(1)).alias("arrivals")).checkpoint()
+    total = per_id.select(F.sum("arrivals")).scalar()
     top = per_id.orderBy(F.desc("arrivals"), F.asc("id")).limit(k)
     w = Window.orderBy(F.desc("arrivals"), F.asc("id"))
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "id", "arrivals",

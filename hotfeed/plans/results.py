@@ -13,11 +13,13 @@ from hotfeed.functions.timeutil import utc_day_of_millis
 from hotfeed.operators.decode import decode
 from hotfeed.operators.enrich import enrich
 from hotfeed.operators.series import series_row_number, value_bucket
-from hotfeed.operators.upsert import RESULT_COLUMNS, upsert_by_id
-from hotfeed.plans.core import enriched_records, merge_into_results_job, valid_items_job
+from hotfeed.operators.upsert import RESULT_COLUMNS, merge_into, upsert_by_id
+from hotfeed.plans.core import enriched_records, merged_results, rejected_messages, valid_items_job
+from hotfeed.plans.log_health import resume_positions
 from hotfeed.session import checkpoint_root
 from hotfeed.sources import fs, topic
-from hotfeed.sources.tables import HOT_RESULTS, read_table
+from hotfeed.sources.tables import GROUP_OFFSETS, HOT_RESULTS, read_table
+from hotfeed.streaming.tables import VersionedTable
 
 HISTORY_OFFSET_BUCKET = 1 << 16
 
@@ -27,26 +29,101 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return fs.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def backfill(spark: SparkSession, messages: DataFrame, out_dir: str, now_ms: int = DEFAULT_NOW_MS) -> dict:
-    """Decode a topic dump once, write the result table and the quarantine.
+def decode_to(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
+    """Decode messages once: the quarantine goes to ``out_dir``/rejected, the decoded rows are returned.
 
-    The decoded rows are written once as an intermediate table (which also
-    cuts the lineage), so the payload is parsed a single time for both
-    outputs.  Returns the paths written and the row counts, which satisfy
-    valid + rejected == input.
+    The decoded rows are written too, which cuts the lineage; only rejected
+    ones keep their text.
     """
     decoded_path = fs.join(out_dir, "decoded")
-    quarantine_path = fs.join(out_dir, "rejected")
-    results_path = fs.join(out_dir, "results")
     d = decode(messages.select("partition", "offset", "value"), keep=("partition", "offset"))
+    d = d.withColumn("value_text", F.when(~F.col("is_valid"), F.col("value_text")))
     d.write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    valid = decoded.where(F.col("is_valid")).drop("is_valid", "reason", "value_text")
-    upsert_by_id(enrich(valid, now_ms)).write.mode("overwrite").parquet(results_path)
+     .write.mode("overwrite").parquet(fs.join(out_dir, "rejected")))
+    return decoded
+
+
+def enriched_valid(decoded: DataFrame, now_ms: int) -> DataFrame:
+    return enrich(decoded.where(F.col("is_valid")).drop("is_valid", "reason", "value_text"), now_ms)
+
+
+def rejected_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table of undecodable messages (position, raw text, reason) and return it."""
+    path = run_folder(spark, "quarantine")
+    rejected_messages(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def update_results(table: VersionedTable, records: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Apply records to the newest version of a result table and write the next version.
+
+    Without a version yet, ``start`` (default: an empty table) is updated.
+    Applying the same records again leaves the rows as they are.
+    """
+    spark = records.sparkSession
+    versions = table._versions(spark)
+    current = table.latest(spark) if versions else start
+    rows = upsert_by_id(records) if current is None else merge_into(current, records)
+    version = versions[-1] + 1 if versions else 0
+    table.write(rows, version)
+    return spark.read.parquet(table.version_path(version))
+
+
+def merge_into_results_job(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS, out_dir: str | None = None) -> DataFrame:
+    """Apply the topic to the result table; returns the written table.
+
+    ``out_dir`` (default: a new folder) receives the table's versions under
+    ``results`` and the quarantine under ``rejected``; its first version
+    starts from the existing ``hot_results``.
+    """
+    out_dir = out_dir or run_folder(spark, "merge")
+    decoded = decode_to(spark, topic.messages(spark, folder, ("partition", "offset", "value")), out_dir)
+    return update_results(VersionedTable(fs.join(out_dir, "results")), enriched_valid(decoded, now_ms),
+                          read_table(spark, folder, HOT_RESULTS))
+
+
+def resume_from_commit(spark: SparkSession, folder: str, group: str = "trend-sink", now_ms: int = DEFAULT_NOW_MS,
+                       out_dir: str | None = None) -> DataFrame:
+    """Process each partition from the group's committed position on; returns the written result table.
+
+    Records before the position have no effect; a partition the group never
+    committed is read from its first record.  New positions are written to
+    ``out_dir``/positions after the results, so a stop between the two only
+    repeats work, and a later run in the same folder starts where this one
+    ended.
+    """
+    out_dir = out_dir or run_folder(spark, "resume")
+    positions = fs.join(out_dir, "positions")
+    starts = resume_positions(read_table(spark, folder, GROUP_OFFSETS), group)
+    if fs.exists(spark, positions):
+        starts = starts.unionByName(spark.read.parquet(positions))
+    at = F.concat_ws("/", "topic", "partition")
+    # One entry per partition of the topic: a single map, so payloads are filtered where they are read.
+    known = starts.groupBy(at.alias("at")).agg(F.max("start_offset").alias("start")) \
+                  .agg(F.map_from_entries(F.collect_list(F.struct("at", "start"))).alias("starts")).first()["starts"]
+    start = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[at] if known else F.lit(None).cast("bigint")
+    msgs = topic.messages(spark, folder, ("topic", "partition", "offset", "value"))
+    pending = msgs.where(start.isNull() | (F.col("offset") >= start))
+    ends = pending.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset"))
+    decoded = decode_to(spark, pending, out_dir)
+    table = update_results(VersionedTable(fs.join(out_dir, "results")), enriched_valid(decoded, now_ms))
+    ends.write.mode("append").parquet(positions)
+    return table
+
+
+def backfill(spark: SparkSession, messages: DataFrame, out_dir: str, now_ms: int = DEFAULT_NOW_MS) -> dict:
+    """Decode a topic dump once, write the result table and the quarantine.
+
+    Returns the paths written and the row counts, which satisfy
+    valid + rejected == input.
+    """
+    decoded = decode_to(spark, messages, out_dir)
+    results_path = fs.join(out_dir, "results")
+    upsert_by_id(enriched_valid(decoded, now_ms)).write.mode("overwrite").parquet(results_path)
     counts = decoded.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_valid").alias("v")).first()
-    return {"decoded": decoded_path, "rejected": quarantine_path, "results": results_path,
+    return {"decoded": fs.join(out_dir, "decoded"), "rejected": fs.join(out_dir, "rejected"), "results": results_path,
             "input_rows": counts["n"], "valid_rows": counts["v"], "rejected_rows": counts["n"] - counts["v"]}
 
 
@@ -66,8 +143,13 @@ def append_result_log(records: DataFrame, path: str) -> None:
     """
     rows = records.withColumn("dt", utc_day_of_millis("event_time"))
     if fs.exists(records.sparkSession, path):
-        existing = records.sparkSession.read.parquet(path).select("dt", "partition", "offset")
-        rows = rows.join(existing, ["dt", "partition", "offset"], "left_anti")
+        checkpoint_root(records.sparkSession)
+        rows = rows.checkpoint()
+        days = [r["dt"] for r in rows.select("dt").distinct().collect()]
+        written = records.sparkSession.read.parquet(path).select("dt", "partition", "offset")
+        written = written.where(F.col("dt").isin([d for d in days if d]) | F.col("dt").isNull())
+        same = F.equal_null(rows["dt"], written["dt"]) & (rows["partition"] == written["partition"]) & (rows["offset"] == written["offset"])
+        rows = rows.join(written, same, "left_anti")
     rows.write.mode("append").partitionBy("dt").parquet(path)
 
 
@@ -112,7 +194,7 @@ def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
 def results_change_set(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """What merging the topic into the existing table inserts, updates or leaves unchanged."""
     before = read_table(spark, folder, HOT_RESULTS)
-    after = merge_into_results_job(spark, folder, now_ms)
+    after = merged_results(spark, folder, now_ms)
     return change_set(before, after)
 
 
@@ -124,7 +206,8 @@ def result_history_versions(spark: SparkSession, folder: str, now_ms: int = DEFA
     count (a hot id spans many offset buckets), so no step gathers a whole
     id in one task.
     """
-    r = enriched_records(spark, folder, now_ms).withColumnRenamed("rank", "rank_num")
+    checkpoint_root(spark)
+    r = enriched_records(spark, folder, now_ms).withColumnRenamed("rank", "rank_num").checkpoint()
     numbered = series_row_number(r, ["id"], ["offset", "partition"], value_bucket("offset", bucket_width),
                                  out="version", total="_n", first=["title"])
     return numbered.select("id", "version", "partition", "offset", F.col("first_title").alias("title"),

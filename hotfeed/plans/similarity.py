@@ -3,7 +3,7 @@
 Candidates come from MinHash signatures split into bands (locality-sensitive
 hashing): two titles become a candidate pair when all rows of at least one
 band agree.  With ``bands`` bands of ``rows`` rows, a pair of similarity s is
-found with probability 1 - (1 - s**rows)**bands (0.998 at s = 0.8 with the
+found with probability 1 - (1 - s**rows)**bands (0.988 at s = 0.8 with the
 defaults), while dissimilar pairs rarely share a band.  Every candidate is
 then verified with its exact Jaccard similarity, so reported pairs are
 exact; only recall is probabilistic.
@@ -33,7 +33,7 @@ def jaccard(a, b):
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def similar_pairs(titles: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 4,
+def similar_pairs(titles: DataFrame, threshold: float = 0.8, bands: int = 24, rows: int = 8,
                   seed: int = 1) -> DataFrame:
     """Pairs (title_a < title_b) of distinct titles with shingle Jaccard >= threshold.
 

@@ -33,42 +33,9 @@ DEFAULT_TOPIC = "trend.hotlist"
 RAW_TAP_LABEL = "【Kafka原始数据】"
 
 
-def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS, for_decoding: bool = True) -> DataFrame:
-    """The topic dump as a batch frame, repeats included.
-
-    With ``for_decoding`` a small scan is spread over the session's cores
-    first (see :func:`spread`), since decoding is per-row work.
-    """
-    df = read_table(spark, folder, TOPIC_MESSAGES, columns)
-    return spread(df) if for_decoding else df
-
-
-# Scans estimated above this size are never redistributed before decoding.
-SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Spread a small scan that yields fewer partitions than the session has cores.
-
-    A small dump stored as one Parquet row group is read by a single task,
-    and the per-row decode would then use one core.  Such a scan is
-    redistributed round-robin.  A scan that already has enough partitions,
-    or whose estimated size (the optimizer's statistics, no job) exceeds
-    ``limit_bytes``, is returned as it is: a large dump is never shuffled
-    just to be decoded.
-    """
-    try:
-        est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = est if isinstance(est, int) else int(est.toString())
-        if size > limit_bytes:
-            return df
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+def messages(spark: SparkSession, folder: str, columns=MESSAGE_COLUMNS) -> DataFrame:
+    """The topic dump as a batch frame, repeats included."""
+    return read_table(spark, folder, TOPIC_MESSAGES, columns)
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
@@ -130,7 +97,7 @@ def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, group_prefix:
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "groupIdPrefix": group_prefix,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -72,7 +72,7 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``batch`` holds raw messages: partition, offset, value and the batch clock ``_now``."""
-        raw = topic.spread(batch.select("partition", "offset", "value", "_now"))
+        raw = batch.select("partition", "offset", "value", "_now")
         decoded = decode(raw, keep=("partition", "offset", "_now")).persist()
         try:
             (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
@@ -106,8 +106,6 @@ def start_ingest(spark: SparkSession, source, base: str, now_ms: int | None = DE
     src = _source(spark, source, max_files_per_trigger)
     # The clock is resolved in the streaming plan: Spark fixes current time
     # per micro-batch and logs it, so a replayed batch sees the same value.
-    # Decoding happens in the batch function, where a small batch can be
-    # spread over the cores first.
     raw = src.select("partition", "offset", "value", now_millis(now_ms).alias("_now"))
     sink = IngestSink(base, now_ms, compact_every)
     queries = [_run(raw.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint"), available_now, interval)]
@@ -169,7 +167,7 @@ def stream_label_counts(spark: SparkSession, folder: str, now_ms: int = DEFAULT_
     d = decode(positions, keep=("partition", "offset")).where(F.col("is_valid"))
     rec = enrich(d, now_ms)
     counts = rec.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("records"),
-                                                F.sum("hot_count").cast("bigint").alias("hot_count_sum"))
+                                                F.try_sum("hot_count").cast("bigint").alias("hot_count_sum"))
     table, q = _complete_to_table(counts, base)
     _finish(q)
     return table.latest(spark).select("sentiment_label", "records", "hot_count_sum")

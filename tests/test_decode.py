@@ -1,9 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 import pymodel
 from helpers import table
+from hotfeed.functions.normalize import clean_hot_count
 from hotfeed.operators.decode import decode
-from hotfeed.plans import core
+from hotfeed.plans import core, results
 
 # Payloads made up for the test, one per decoding rule.
 CASES = [
@@ -90,11 +92,26 @@ def test_whole_topic_matches_model_odd(spark, odd):
 def test_valid_plus_rejected_is_input(spark, sf001):
     n = spark.read.parquet(f"{sf001}/topic_messages.parquet").count()
     v = core.valid_items_job(spark, sf001).count()
-    r = core.rejected_messages_job(spark, sf001).count()
+    r = results.rejected_messages_job(spark, sf001).count()
     assert v + r == n and r > 0
 
 
 def test_one_json_parse_in_plan(spark, sf001):
     plan = core.enrich_items_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    # Every payload is parsed once; the plain-text readings are for numbers in text fields and for rejected payloads.
+    assert plan.count("from_json(StructField(rank,VariantType") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("written, count", [("1.50", 150), ("100.0", 1000), ("1e3", 13), ("1" * 40, 0), ("-12", 12), ("7", 7)])
+def test_numbers_in_text_fields_keep_their_spelling(spark, written, count):
+    # Made up: the same number in all text fields, beside strings and objects that hold digits and quotes.
+    text = f'{{"debug":{{"a":[1,-2.0e1]}},"url":"x \\" 12","rank":3,"title":{written},"hot_count": {written} ,"source":"s 5"}} tail 1'
+    df = spark.createDataFrame([(0, 1, text.encode())], "partition int, offset long, value binary")
+    r = decode(df).withColumn("count", clean_hot_count(F.col("hot_count"))).first()
+    assert (r.rank, r.title, r.hot_count, r.source, r["count"], r.is_valid) == (3, written, written, "s 5", count, True)
+
+
+def test_repeated_names_inside_a_text_field(spark):
+    df = spark.createDataFrame([(0, 1, b'{"title":{"a":1,"a":2}}')], "partition int, offset long, value binary")
+    assert decode(df).first().reason == "bad_field"

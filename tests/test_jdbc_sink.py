@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows
 from hotfeed.plans import core
@@ -14,6 +15,7 @@ class FakeDatabase:
     def __init__(self, fail_first=0):
         self.staging = {}
         self.table = {}
+        self.arrivals = {}
         self.statements = []
         self.fail_first = fail_first
 
@@ -25,13 +27,15 @@ class FakeDatabase:
 
     def execute(self, sql):
         self.statements.append(sql)
-        name = sql.split(" FROM ")[1].split(" ")[0]
+        target, name = sql.split()[2], sql.split(" FROM ")[1].split(" ")[0]
         for r in self.staging[name]:
-            cur = self.table.get(r["id"])
-            new = dict(r)
-            if cur is not None:
-                new["title"] = cur["title"]
-            self.table[r["id"]] = new
+            place = (r["last_offset"], r["last_partition"])
+            if place <= self.arrivals.get(r["id"], (-1, -1)):
+                continue
+            if target.endswith("_arrivals"):
+                self.arrivals[r["id"]] = place
+            else:
+                self.table[r["id"]] = r | ({"title": self.table[r["id"]]["title"]} if r["id"] in self.table else {})
 
 
 def test_statements():
@@ -39,7 +43,7 @@ def test_statements():
     assert my.startswith("INSERT INTO hot_results (id, rank_num, title,")
     assert "ON DUPLICATE KEY UPDATE rank_num = VALUES(rank_num)" in my and "title = " not in my
     derby = merge_statement("HOT", "STG", "derby")
-    assert derby.startswith('MERGE INTO HOT t USING STG s ON t."id" = s."id"') and '"title" =' not in derby
+    assert derby.startswith('MERGE INTO HOT t USING (SELECT s."id",') and '"title" =' not in derby
     pg = merge_statement("hot", "stg", "postgres")
     assert "ON CONFLICT (id) DO UPDATE SET rank_num = EXCLUDED.rank_num" in pg
 
@@ -71,3 +75,15 @@ def test_retries_give_up(spark):
     with pytest.raises(IOError):
         sink(df, 0)
     assert db.fail_first == 10 - 4
+
+
+def test_values_do_not_depend_on_batch_cuts(spark, sf001):
+    db = FakeDatabase()
+    sink = JdbcUpsertSink("jdbc:none", write_staging=db.write_staging, execute=db.execute, backoff_s=0)
+    recs = core.enriched_records(spark, sf001).cache()
+    for i, part in enumerate((2, 0, 1, 0)):  # by partition, one of them twice
+        sink(recs.where(F.col("partition") % 3 == part), i)
+    want = {r["id"]: r for r in core.upsert_by_id_job(spark, sf001).collect()}
+    assert db.table.keys() == want.keys()
+    for key, row in db.table.items():
+        assert all(row[c] == want[key][c] for c in COLS if c != "title")

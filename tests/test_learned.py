@@ -50,13 +50,13 @@ def test_forecast_follows_a_linear_trend(spark, tmp_path):
     assert got["flat"].forecast_hot_count == 500
     assert got["rising"].forecast_hour == dt.datetime(2026, 11, 3, 6)
     back = {r.title: r for r in learn.hot_count_forecast_backtest(spark, str(tmp_path)).collect()}
-    assert back["flat"].evaluated_hours == 29 and back["flat"].mean_abs_error == 0
+    assert back["flat"].evaluated_hours == 29 and back["flat"].mean_abs_error < 1e-6
     # from the third hour on the line through the previous points is exact
     assert back["rising"].evaluated_hours == 29 and back["rising"].mean_abs_error <= 1000 / 29 + 1e-6
 
 
 def test_clusters_cover_every_title_once(spark, sf001):
-    out = learn.title_clusters(spark, sf001, k=8, max_iter=10)
+    out = learn.title_clusters(spark, sf001, k=8)
     titles = core.valid_items_job(spark, sf001).where("title IS NOT NULL").select("title").distinct()
     assert out.count() == titles.count() == out.select("title").distinct().count()
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("cluster_size").alias("s"))

@@ -5,7 +5,7 @@ import pytest
 import brute
 import pymodel
 from helpers import rows, table
-from hotfeed.plans import log_health
+from hotfeed.plans import log_health, results
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +105,7 @@ def test_commits_lag_and_resume(spark, sf001, pos):
         i = pymodel.record_id(f["title"], f["rank"])
         first = table_rows[i][1] if i in table_rows else f["title"]
         table_rows[i] = (f["rank"], first, pymodel.clean_hot_count(f["hot_count"]))
-    got = {r.id: (r.rank_num, r.title, r.hot_count) for r in log_health.resume_from_commit(spark, sf001).collect()}
+    got = {r.id: (r.rank_num, r.title, r.hot_count) for r in results.resume_from_commit(spark, sf001).collect()}
     assert got == table_rows
 
 

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import rows
-from hotfeed.plans import core
+from hotfeed.plans import core, results
 from hotfeed.sources import topic
 from hotfeed.streaming import jobs
 
@@ -42,7 +42,7 @@ def test_ingest_equals_batch_across_batches_and_restart(spark, sf001, split_dump
     assert sink.results.snapshots._versions(spark)
     assert rows(sink.table(spark), *COLS) == batch
     rejected = sink.quarantine(spark)
-    assert rejected.count() == core.rejected_messages_job(spark, sf001).count()
+    assert rejected.count() == results.rejected_messages_job(spark, sf001).count()
     # a batch delivered twice leaves the table as it was
     last = max(sink.results._deltas(spark))
     src = spark.read.parquet(*[os.path.join(split_dump, f) for f in files[-1:]])

@@ -19,6 +19,7 @@ import functools
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from hotfeed.llm.language import portions
 
 SPACE = "▁"  # how pieces write a space
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-MOST_WORDS = 400_000  # remembered per worker
-MOST_PAIRS = 400_000
+MOST_WORDS = 1_200_000  # remembered per worker
+MOST_PAIRS = 800_000
 
 
 class PieceModel:
@@ -117,17 +118,17 @@ class PieceModel:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, without begin and end marks."""
-        out: list[int] = []
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= 64:
-                    if len(self.words) >= MOST_WORDS:
-                        self.words.clear()
-                    self.words[word] = ids
-            out += ids
-        return out
+        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        found = [*map(self.words.get, words)]
+        if None in found:
+            for i, word in enumerate(words):
+                if found[i] is None:
+                    found[i] = self.words.get(word) or self.encode_word(word)
+                    if len(word) <= 64:
+                        if len(self.words) >= MOST_WORDS:
+                            self.words.clear()
+                        self.words[word] = found[i]
+        return [*chain.from_iterable(found)]
 
     def decode(self, ids) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 GRAM = 3
 SPACE = 32
-COLUMNS = 8192  # distinct n-grams handled at a time
+COLUMNS = 4096  # distinct n-grams handled at a time
 
 
 @functools.cache
@@ -79,7 +79,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt((rows ** 2).sum(axis=1, keepdims=True)), 1e-9)
 
 
-def portions(texts: list[str], characters: int = 1 << 20):
+def portions(texts: list[str], characters: int = 1 << 19):
     """Consecutive slices of about so many characters; a longer text is one alone."""
     start = size = 0
     for i, t in enumerate(texts):
@@ -99,9 +99,12 @@ def language_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str,
     or label are not.
     """
     labelled = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count(F.lit(1))).alias("share"))
+    counts = labelled.groupBy("lang").count().collect()  # one row per language
+    if not counts:
+        return {}
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(counts, "lang").where(draw < F.col("share")).select("lang", "text").repartition(16)
+    sample = labelled.where(draw < share[F.col("lang")]).select("lang", "text").repartition(16)
 
     def add_up(batches):
         total: dict[str, np.ndarray] = {}

@@ -22,7 +22,7 @@ END = "\x01"
 # Characters that Python splits at and the tokenizer does not, the end byte, and
 # the capital whose lower case depends on its place in a word.
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", END, "Σ", "<|")
-MOST_WORDS = 500_000  # remembered per worker
+MOST_WORDS = 200_000  # remembered per worker
 
 
 def byte_letters() -> dict[str, int]:

@@ -263,22 +263,30 @@ def session_runs_per_title(spark: SparkSession, folder: str, gap_seconds: int =
                            bucket_seconds: int = SERIES_BUCKET_SECONDS) -> DataFrame:
     """Sessions of continuous presence of each title, split by gaps over ``gap_seconds``.
 
-    A record starts a session when it is the title's first or follows the
-    previous one by more than the gap.  Each record's session start is the
-    latest start at or before it (a running maximum, bucketed for skew);
-    sessions are then one grouped aggregation.
+    Sessions are first built inside each (title, time bucket), which splits
+    hot titles over tasks, and reduced to one row each.  These rows are more
+    than the gap apart or in different buckets, so a title has few of them
+    however many records it has; those that touch are merged per title.
     """
     v = valid_records(spark, folder, extra=("timestamp",)).where(F.col("title").isNotNull())
-    v = v.select("partition", "offset", "title", F.col("timestamp").alias("ts"))
-    order = ["ts", "partition", "offset"]
-    bucket = time_bucket("ts", bucket_seconds)
-    lagged = series_lag(v, ["title"], order, bucket, ["ts"])
-    gap_micros = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    starts = lagged.withColumn("_start", F.when(F.col("prev_ts").isNull() | (gap_micros > gap_seconds * 1_000_000),
-                                                F.col("ts")))
-    with_start = series_running_max(starts, ["title"], order, bucket, "_start", "session_start", inclusive=True)
-    return with_start.groupBy("title", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("records"))
+    v = v.select("title", time_bucket("timestamp", bucket_seconds).alias("bucket"), F.col("timestamp").alias("session_start"),
+                 F.col("timestamp").alias("session_end"), F.lit(1).cast("bigint").alias("records"))
+    local = _joined_runs(v, ["title", "bucket"], gap_seconds)
+    return _joined_runs(local, ["title"], gap_seconds).select("title", "session_start", "session_end", "records")
+
+
+def _joined_runs(runs: DataFrame, key: list[str], gap_seconds: int) -> DataFrame:
+    """Merge runs (session_start, session_end, records) of a key that are at most ``gap_seconds`` apart.
+
+    Runs of a key must not overlap, except that single records may share a time.
+    """
+    w = Window.partitionBy(*key).orderBy("session_start", "session_end")
+    gap = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(w))
+    marked = runs.withColumn("_new", F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*key, "_run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("records").alias("records")).drop("_run")
 
 
 # -- result-table reports -------------------------------------------------------------------

@@ -30,6 +30,8 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_TOPIC = "trend.hotlist"
+FILES_PER_BATCH = 1000
+OFFSETS_PER_BATCH = 100_000_000
 RAW_TAP_LABEL = "【Kafka原始数据】"
 
 
@@ -70,7 +72,9 @@ def file_stream(spark: SparkSession, folder_or_path: str, max_files_per_trigger:
     """Stream the topic dump's Parquet files in Kafka's column layout.
 
     ``folder_or_path`` is either a folder holding ``topic_messages.parquet``
-    or the dataset path itself (a file or a directory of files).
+    or the dataset path itself (a file or a directory of files).  A
+    micro-batch takes at most ``max_files_per_trigger`` files (default
+    :data:`FILES_PER_BATCH`), so a backlog is worked off in steps.
     """
     path = folder_or_path
     candidate = table_path(folder_or_path, TOPIC_MESSAGES)
@@ -78,10 +82,8 @@ def file_stream(spark: SparkSession, folder_or_path: str, max_files_per_trigger:
         path = candidate
     if fs.is_file(spark, path):
         path = single_path_glob(path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    files = max_files_per_trigger or FILES_PER_BATCH
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files).parquet(path)
 
 
 def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, group_prefix: str = "trend-sink",
@@ -98,6 +100,7 @@ def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, group_prefix:
         "startingOffsets": starting_offsets,
         "groupIdPrefix": group_prefix,
         "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": str(OFFSETS_PER_BATCH),
     }
 
 

@@ -25,6 +25,10 @@ from hotfeed.sources import fs, topic
 from hotfeed.streaming.tables import DeltaLogTable, VersionedTable
 
 
+#: What identifies a record of the log; a record delivered again repeats it.
+POSITION = ("topic", "partition", "offset")
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's checkpoint and tables under the checkpoint root."""
     return fs.join(checkpoint_root(spark), "streams", f"{name}-{uuid.uuid4().hex}")
@@ -138,6 +142,27 @@ def _complete_to_table(df: DataFrame, base: str, available_now: bool = True):
     return table, q
 
 
+def _updates_to_table(df: DataFrame, base: str, key: list[str], version: str, available_now: bool = True):
+    """Keep the newest row per key of a stream in update mode; ``version`` grows with every update of a key.
+
+    A micro-batch writes only the rows it changed.
+    """
+    values = [c for c in df.columns if c not in key]
+    table = DeltaLogTable(fs.join(base, "table"), lambda rows: rows.groupBy(*key).agg(
+        F.max_by(F.struct(*values), version).alias("_newest")).select(*key, "_newest.*"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+
+    q = _run(df.writeStream.outputMode("update").foreachBatch(write), fs.join(base, "_checkpoint"), available_now)
+    return table, q
+
+
+def _rows_or_none(spark: SparkSession, table: DataFrame | None, schema: str) -> DataFrame:
+    """The table, or no rows where no batch was written."""
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def _append_to_parquet(df: DataFrame, base: str, available_now: bool = True):
     path = fs.join(base, "table")
     q = _run(df.writeStream.format("parquet").option("path", path), fs.join(base, "_checkpoint"),
@@ -145,28 +170,44 @@ def _append_to_parquet(df: DataFrame, base: str, available_now: bool = True):
     return path, q
 
 
+class RejectSink:
+    """foreachBatch body of the reject monitor: quarantine plus running counts.
+
+    Each micro-batch is decoded once, on its way into
+    ``<base>/quarantine/batch=<id>``; its counts are read back from there and
+    added to the table in ``<base>/counts``.
+    """
+
+    def __init__(self, base: str):
+        self.quarantine_path = fs.join(base, "quarantine")
+        self.counts = DeltaLogTable(fs.join(base, "counts"), lambda rows: rows.groupBy("reason").agg(
+            F.sum("messages").alias("messages")))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        path = fs.join(self.quarantine_path, f"batch={batch_id:012d}")
+        decode(batch, keep=("partition", "offset")).where(~F.col("is_valid")) \
+            .select("partition", "offset", "value_text", "reason").write.mode("overwrite").parquet(path)
+        rejected = batch.sparkSession.read.parquet(path)
+        self.counts.write_batch(rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages")), batch_id)
+
+
 def stream_reject_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of quarantined messages per reason; also writes the quarantine."""
     base = job_folder(spark, "reject-counts")
-    src = _source(spark, folder, max_files_per_trigger)
-    rejected = decode(src.select("partition", "offset", "value"), keep=("partition", "offset")) \
-        .where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
-    qpath, q1 = _append_to_parquet(rejected, fs.join(base, "quarantine"))
-    counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
-    table, q2 = _complete_to_table(counts, fs.join(base, "counts"))
-    _finish(q1, q2)
-    return table.latest(spark).select("reason", "messages")
+    src = _source(spark, folder, max_files_per_trigger).select("partition", "offset", "value")
+    sink = RejectSink(base)
+    _finish(_run(src.writeStream.foreachBatch(sink), fs.join(base, "_checkpoint")))
+    return _rows_or_none(spark, sink.counts.state(spark), "reason string, messages bigint")
 
 
 def stream_label_counts(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running records and popularity per sentiment label, each log position once."""
     base = job_folder(spark, "label-counts")
-    src = _source(spark, folder, max_files_per_trigger).select("topic", "partition", "offset", "value")
-    positions = src.dropDuplicates(["topic", "partition", "offset"])
-    d = decode(positions, keep=("partition", "offset")).where(F.col("is_valid"))
-    rec = enrich(d, now_ms)
-    counts = rec.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("records"),
+    src = _source(spark, folder, max_files_per_trigger).select(*POSITION, "value")
+    rec = enrich(decode(src, keep=POSITION).where(F.col("is_valid")), now_ms, keep=POSITION)
+    once = rec.select(*POSITION, "sentiment_label", "hot_count").dropDuplicates([*POSITION])
+    counts = once.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("records"),
                                                 F.try_sum("hot_count").cast("bigint").alias("hot_count_sum"))
     table, q = _complete_to_table(counts, base)
     _finish(q)
@@ -177,7 +218,7 @@ def stream_dedup_records(spark: SparkSession, folder: str, max_files_per_trigger
     """Each log position emitted the first time it is seen, with all its columns."""
     base = job_folder(spark, "dedup")
     src = _source(spark, folder, max_files_per_trigger)
-    path, q = _append_to_parquet(src.dropDuplicates(["topic", "partition", "offset"]), base)
+    path, q = _append_to_parquet(src.dropDuplicates([*POSITION]), base)
     _finish(q)
     return spark.read.parquet(path).select(*topic.MESSAGE_COLUMNS)
 
@@ -195,37 +236,37 @@ def stream_latest_per_title(spark: SparkSession, folder: str, now_ms: int = DEFA
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keyed state per title: its latest rank, popularity and label, and its record count."""
     base = job_folder(spark, "latest-per-title")
-    src = _source(spark, folder, max_files_per_trigger).select("topic", "partition", "offset", "value")
-    positions = src.dropDuplicates(["topic", "partition", "offset"])
-    d = decode(positions, keep=("partition", "offset")).where(F.col("is_valid") & F.col("title").isNotNull())
-    rec = enrich(d, now_ms)
-    state = rec.groupBy("title").agg(
+    src = _source(spark, folder, max_files_per_trigger).select(*POSITION, "value")
+    d = decode(src, keep=POSITION).where(F.col("is_valid") & F.col("title").isNotNull())
+    rec = enrich(d, now_ms, keep=POSITION)
+    once = rec.select(*POSITION, "title", "rank", "hot_count", "sentiment_label").dropDuplicates([*POSITION])
+    state = once.groupBy("title").agg(
         F.max_by(F.struct("rank", "hot_count", "sentiment_label", F.col("partition").alias("last_partition"),
                           F.col("offset").alias("last_offset")), F.struct("offset", "partition")).alias("_l"),
         F.count(F.lit(1)).alias("records"))
-    out = state.select("title", "_l.*", "records")
-    table, q = _complete_to_table(out, base)
+    table, q = _updates_to_table(state.select("title", "_l.*", "records"), base, ["title"], "records")
     _finish(q)
-    return table.latest(spark)
+    return _rows_or_none(spark, table.state(spark), "title string, rank int, hot_count bigint, sentiment_label string, "
+                                                    "last_partition int, last_offset bigint, records bigint")
 
 
 def watermark_window_counts(spark: SparkSession, folder: str, delay: str = "10 minutes",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """One-minute counts of valid records by record time, dropping rows later than the watermark.
 
-    Each log position counts once.  A window is emitted once the watermark
-    (latest record time seen minus ``delay``) has passed its end; records
-    arriving after that are dropped.  Columns: window_start, window_end,
-    records.
+    Each log position counts once.  A window's count is updated until the
+    watermark (latest record time seen minus ``delay``) has passed its end;
+    records arriving after that are dropped.  Windows that are still open
+    when the input ends are in the result with their count so far.  Columns:
+    window_start, window_end, records.
     """
     base = job_folder(spark, "watermark-windows")
-    src = _source(spark, folder, max_files_per_trigger).select("topic", "partition", "offset", "timestamp", "value")
-    timed = src.withWatermark("timestamp", delay)
-    positions = timed.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    d = decode(positions, keep=("timestamp",)).where(F.col("is_valid"))
-    counts = d.groupBy(F.window("timestamp", "1 minute")).agg(F.count(F.lit(1)).alias("records"))
+    src = _source(spark, folder, max_files_per_trigger).select(*POSITION, "timestamp", "value")
+    d = decode(src.withWatermark("timestamp", delay), keep=(*POSITION, "timestamp")).where(F.col("is_valid"))
+    once = d.select(*POSITION, "timestamp").dropDuplicatesWithinWatermark([*POSITION])
+    counts = once.groupBy(F.window("timestamp", "1 minute")).agg(F.count(F.lit(1)).alias("records"))
     out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                         "records")
-    path, q = _append_to_parquet(out, base)
+    table, q = _updates_to_table(out, base, ["window_start", "window_end"], "records")
     _finish(q)
-    return spark.read.parquet(path)
+    return _rows_or_none(spark, table.state(spark), "window_start timestamp, window_end timestamp, records bigint")

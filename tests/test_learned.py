@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 import json
 import os
@@ -6,6 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import pymodel
+from helpers import close, table
 from hotfeed.plans import core, learn
 from hotfeed.streaming import jobs
 
@@ -63,18 +66,51 @@ def test_clusters_cover_every_title_once(spark, sf001):
     assert all(r.n == r.s for r in sizes.collect())
 
 
-def test_watermark_counts_equal_batch_for_closed_windows(spark, sf001):
-    # One batch holds the whole table, so no row is late; windows still open
-    # when the input ends (within the delay of the latest time) are not emitted.
+def test_watermark_counts_equal_batch(spark, sf001):
+    # One batch holds the whole table, so no row is late.
     got = {r.window_start: r.records for r in jobs.watermark_window_counts(spark, sf001).collect()}
     recs = core.valid_records(spark, sf001, extra=("timestamp",))
-    latest = recs.agg(F.max("timestamp")).first()[0]
     want = {r.m: r.n for r in recs.groupBy(F.window("timestamp", "1 minute").start.alias("m"))
-            .agg(F.count(F.lit(1)).alias("n")).collect()
-            if r.m + dt.timedelta(minutes=1) <= latest - dt.timedelta(minutes=10)}
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
 
 
+def test_watermark_drops_late_records(spark, tmp_path):
+    # Made-up feed in four micro-batches: the last one brings a record from before the watermark,
+    # which applies from the second batch after the one that moved it.
+    item = {"rank": 1, "title": "t", "hot_count": "1"}
+    for i, messages in enumerate([[(0, 0, 0, item), (0, 0, 0, item), (0, 1, 5, item)], [(0, 2, 60, item)], [(0, 6, 60, item)],
+                                  [(0, 3, 1, item), (0, 4, 60, item), (0, 5, 61, b"not json")]]):
+        write_dump(str(tmp_path / "made"), messages)
+        os.makedirs(tmp_path / "feed", exist_ok=True)
+        (tmp_path / "made" / "topic_messages.parquet").rename(tmp_path / "feed" / f"{i}.parquet")
+        os.utime(tmp_path / "feed" / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.watermark_window_counts(spark, str(tmp_path / "feed"), max_files_per_trigger=1).collect()
+    minutes = {(r.window_start - T0.replace(tzinfo=None)).total_seconds() / 60: r.records for r in got}
+    assert minutes == {0: 1, 5: 1, 60: 3}
+
+
+def test_classifier_beats_the_lexicon_on_held_out_titles(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    predicted = {r.title: r.predicted_label for r in learn.sentiment_classifier(spark, folder).collect()}
+    votes = collections.defaultdict(collections.Counter)
+    for r in table(folder, "title_ratings"):
+        label = (r["sentiment"] or "").strip().upper()
+        if label in ("POSITIVE", "NEUTRAL", "NEGATIVE"):
+            votes[r["title"]][label] += 1
+    truth = {}
+    for title, count in votes.items():
+        best = count.most_common(2)
+        if title in predicted and pymodel.record_id(title, 0)[-1] in "012" and (len(best) == 1 or best[0][1] > best[1][1]):
+            truth[title] = best[0][0]
+    model = sum(predicted[t] == label for t, label in truth.items()) / len(truth)
+    lexicon = sum(pymodel.label(t) == label for t, label in truth.items()) / len(truth)
+    assert model >= 0.75 and model > lexicon
+    report = learn.classifier_holdout_accuracy(spark, folder).first()
+    assert report.titles == len(truth)
+    assert close(report.model_accuracy, model) and close(report.lexicon_accuracy, lexicon)
+
+
 def test_lexicon_expansion_directions(spark, sf001):
     out = {r.term: r for r in learn.lexicon_expansion(spark, sf001).collect()}
     assert out

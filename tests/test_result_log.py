@@ -22,4 +22,5 @@ def test_log_is_append_only_and_reads_back(spark, sf001, tmp_path):
 def test_kafka_options():
     opts = topic.kafka_stream_options("broker:9092", group_prefix="trend-audit")
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "trend.hotlist",
-                    "startingOffsets": "earliest", "groupIdPrefix": "trend-audit", "failOnDataLoss": "true"}
+                    "startingOffsets": "earliest", "groupIdPrefix": "trend-audit", "failOnDataLoss": "true",
+                    "maxOffsetsPerTrigger": "100000000"}

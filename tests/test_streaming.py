@@ -1,9 +1,11 @@
 import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
 
-from helpers import rows
+from helpers import rows, table
 from hotfeed.plans import core, results
 from hotfeed.sources import topic
 from hotfeed.streaming import jobs
@@ -69,6 +71,38 @@ def test_monitors_equal_batch(spark, sf001, split_dump):
         .dropDuplicates(["topic", "partition", "offset"]).count()
 
 
+def test_source_values(spark, sf001, split_dump):
+    got = jobs.stream_source_values(spark, split_dump, max_files_per_trigger=2)
+    want = [(m["partition"], m["offset"], None if m["value"] is None else m["value"].decode("utf-8", "replace"))
+            for m in table(sf001, "topic_messages")]
+    assert rows(got, "partition", "offset", "value") == sorted(want, key=repr)
+
+
+def test_reject_monitor_fills_the_quarantine_once(spark, sf001, tmp_path):
+    sink = jobs.RejectSink(str(tmp_path))
+    batch = topic.messages(spark, sf001, ("partition", "offset", "value"))
+    for _ in range(2):  # a batch delivered twice
+        sink(batch, 0)
+    want = rows(results.rejected_messages_job(spark, sf001), "partition", "offset", "reason")
+    assert rows(spark.read.parquet(sink.quarantine_path), "partition", "offset", "reason") == want
+    assert rows(sink.counts.state(spark), "reason", "messages") == rows(core.reject_reason_counts(spark, sf001))
+
+
+def test_console_tap(sf0001, tmp_path):
+    # The console belongs to the JVM, so the job runs in a process of its own.
+    code = f"""
+from hotfeed.session import local_session
+from hotfeed.streaming import jobs
+spark = local_session("2", shuffle_partitions=2, checkpoint_dir={str(tmp_path)!r})
+jobs._finish(*jobs.start_ingest(spark, {sf0001!r}, {str(tmp_path / "job")!r}, tap=True, tap_label="tapped")[1])
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=300)
+    assert out.returncode == 0, out.stderr
+    shown = min(20, len(table(sf0001, "topic_messages")))  # the console sink prints this many rows of a batch
+    assert out.stdout.count("tapped> ") == shown
+
+
 def test_single_file_glob(spark, sf001):
     df = topic.file_stream(spark, sf001)
     assert df.isStreaming

@@ -17,7 +17,7 @@ from hotfeed.functions.sentiment import (NEGATIVE, NEGATIVE_CHINESE, NEGATIVE_EN
                                          POSITIVE_CHINESE, POSITIVE_ENGLISH)
 from hotfeed.functions.text import IDEOGRAPH_CLASS, english_tokens, has_ascii_letter, has_ideograph
 from hotfeed.functions.timeutil import utc_day, utc_floor
-from hotfeed.operators.series import series_lag, series_running_max, time_bucket
+from hotfeed.operators.series import series_lag, time_bucket
 from hotfeed.operators.upsert import upsert_by_id
 from hotfeed.plans.core import enriched_records, valid_records
 from hotfeed.session import checkpoint_root

@@ -120,3 +120,22 @@ def series_row_number(df: DataFrame, key: Sequence[str], order: Sequence[str], b
         cols.append(F.col("_total").cast("bigint").alias(total))
     cols += [F.col("_kfirst")[c].alias(first_prefix + c) for c in first]
     return joined.select(*cols)
+
+
+def series_median(df: DataFrame, key: str, value: str, width: int) -> DataFrame:
+    """Exact median of an integral column per key: columns ``key`` and ``median`` (double).
+
+    Equal values are counted first.  Counts per bucket of ``width`` then tell
+    which buckets hold the middle, and only those are put in order.
+    """
+    values = df.groupBy(key, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn(_B, value_bucket("_v", width))
+    upto = Window.partitionBy(key).orderBy(_B)
+    buckets = values.groupBy(key, _B).agg(F.sum("_n").alias("_in")) \
+        .withColumn("_upto", F.sum("_in").over(upto)).withColumn("_total", F.sum("_in").over(Window.partitionBy(key))) \
+        .withColumn("_low", F.floor((F.col("_total") + 1) / 2)).withColumn("_high", F.floor(F.col("_total") / 2) + 1) \
+        .where((F.col("_upto") >= F.col("_low")) & (F.col("_upto") - F.col("_in") < F.col("_high")))
+    place = F.col("_upto") - F.col("_in") + F.sum("_n").over(Window.partitionBy(key, _B).orderBy("_v"))
+    placed = values.join(buckets, [key, _B]).withColumn("_place", place)
+    middle = [F.min(F.when(F.col("_place") >= F.col(p), F.col("_v"))) for p in ("_low", "_high")]
+    return placed.groupBy(key).agg(((middle[0] + middle[1]) / 2).alias("median"))

@@ -115,7 +115,7 @@ def series_row_number(df: DataFrame, key: Sequence[str], order: Sequence[str], b
         carry = carry.withColumn("_total", F.sum("_n").over(Window.partitionBy(*key)))
     carry = carry.drop("_n", "_bfirst")
     joined = _join_carry(inner, carry, key)
-    cols = [*df.columns, (F.col("_rn") + F.col("_before")).cast("int").alias(out)]
+    cols = [*df.columns, (F.col("_rn") + F.col("_before")).alias(out)]
     if total:
         cols.append(F.col("_total").cast("bigint").alias(total))
     cols += [F.col("_kfirst")[c].alias(first_prefix + c) for c in first]

@@ -12,11 +12,13 @@ from hotfeed.functions.sentiment import LABELS, label_of_score, sentiment_score
 from hotfeed.functions.timeutil import utc_day_of_millis
 from hotfeed.operators.decode import decode
 from hotfeed.operators.enrich import enrich
+from hotfeed.operators.repair import recovered_items
 from hotfeed.operators.series import series_row_number, value_bucket
-from hotfeed.operators.upsert import RESULT_COLUMNS, merge_into, upsert_by_id
+from hotfeed.operators.upsert import OVERWRITTEN, RESULT_COLUMNS, keyed_upsert, merge_into, records_to_rows, upsert_by_id
 from hotfeed.plans.core import enriched_records, merged_results, rejected_messages, valid_items_job
 from hotfeed.plans.log_health import resume_positions
 from hotfeed.session import checkpoint_root
+from hotfeed.sinks.jdbc import DEFAULT_BATCH_SIZE, row_statement
 from hotfeed.sources import fs, topic
 from hotfeed.sources.tables import GROUP_OFFSETS, HOT_RESULTS, read_table
 from hotfeed.streaming.tables import VersionedTable
@@ -134,6 +136,48 @@ def batch_backfill_upsert(spark: SparkSession, folder: str, now_ms: int = DEFAUL
     return spark.read.parquet(out["results"])
 
 
+def quarantine_replay(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS, out_dir: str | None = None) -> DataFrame:
+    """Recover rejected messages with known producer faults and merge them where they belong in the log.
+
+    ``out_dir`` (default: a new folder) receives the result table of all valid
+    and recovered messages under ``results``, and the messages that stay
+    unreadable, with their reasons, under ``quarantine``.  A recovered item
+    takes its message's place in the log, so it never overwrites a newer one.
+    Returns, per id with a recovered item, its row in the result table and the
+    number of recovered items.
+    """
+    out_dir = out_dir or run_folder(spark, "replay")
+    decoded = decode_to(spark, topic.messages(spark, folder, ("partition", "offset", "value")), out_dir)
+    rejected = spark.read.parquet(fs.join(out_dir, "rejected")).dropDuplicates(["partition", "offset"])
+    recovered_path = fs.join(out_dir, "recovered")
+    place = ("partition", "offset", "place")
+    enrich(recovered_items(rejected), now_ms, keep=place).write.mode("overwrite").parquet(recovered_path)
+    recovered = spark.read.parquet(recovered_path)
+    rejected.join(recovered, ["partition", "offset"], "left_anti").write.mode("overwrite").parquet(fs.join(out_dir, "quarantine"))
+    arrivals = records_to_rows(enriched_valid(decoded, now_ms).withColumn("place", F.lit(0)).unionByName(recovered))
+    results_path = fs.join(out_dir, "results")
+    keyed_upsert(arrivals, ["id"], ["title"], OVERWRITTEN, seq=F.struct("offset", "partition", "place"),
+                 columns=RESULT_COLUMNS).write.mode("overwrite").parquet(results_path)
+    counts = recovered.groupBy("id").agg(F.count(F.lit(1)).alias("recovered"))
+    return spark.read.parquet(results_path).join(counts, "id")
+
+
+def sink_statements(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS, batch_size: int = DEFAULT_BATCH_SIZE,
+                    table: str = HOT_RESULTS, bucket_width: int = HISTORY_OFFSET_BUCKET) -> DataFrame:
+    """Row-wise insert-or-update statements that bring a relational table up to date, for review or replay by a client.
+
+    One row per valid record in arrival order (offset, then partition), cut
+    into batches of ``batch_size``.  Columns: batch and slot (from 1), the
+    statement, and the values bound to its question marks in their order.
+    """
+    checkpoint_root(spark)
+    r = records_to_rows(enriched_records(spark, folder, now_ms)).checkpoint()
+    numbered = series_row_number(r, [], ["offset", "partition"], value_bucket("offset", bucket_width), out="n")
+    at = F.col("n") - 1
+    return numbered.select((F.floor(at / batch_size) + 1).alias("batch"), (at % batch_size + 1).cast("int").alias("slot"),
+                           F.lit(row_statement(table)).alias("statement"), *RESULT_COLUMNS)
+
+
 def append_result_log(records: DataFrame, path: str) -> None:
     """Append enriched records to a date-partitioned Parquet folder.
 
@@ -210,7 +254,7 @@ def result_history_versions(spark: SparkSession, folder: str, now_ms: int = DEFA
     r = enriched_records(spark, folder, now_ms).withColumnRenamed("rank", "rank_num").checkpoint()
     numbered = series_row_number(r, ["id"], ["offset", "partition"], value_bucket("offset", bucket_width),
                                  out="version", total="_n", first=["title"])
-    return numbered.select("id", "version", "partition", "offset", F.col("first_title").alias("title"),
+    return numbered.select("id", F.col("version").cast("int").alias("version"), "partition", "offset", F.col("first_title").alias("title"),
                            "rank_num", "hot_count", "sentiment_score", "sentiment_label", "event_time",
                            (F.col("version") == F.col("_n")).alias("is_current"))
 

@@ -68,6 +68,12 @@ def merge_statement(table: str, staging: str, dialect: str = "mysql", arrivals:
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(qc)}) VALUES ({', '.join('s.' + c for c in qc)})")
 
 
+def row_statement(table: str, columns=RESULT_COLUMNS, overwritten=OVERWRITTEN) -> str:
+    """The insert-or-update statement of one row, with a question mark per column."""
+    return (f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join('?' for _ in columns)}) "
+            f"ON DUPLICATE KEY UPDATE {', '.join(f'{c}=VALUES({c})' for c in overwritten)}")
+
+
 def staged_rows(records: DataFrame) -> DataFrame:
     """One row per id with the upsert rule, and where its last arrival stood in the log."""
     placed = records_to_rows(records).withColumns({"last_offset": F.col("offset"), "last_partition": F.col("partition")})

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotfeed.functions.normalize import DEFAULT_NOW_MS, now_millis
+from hotfeed.functions.timeutil import utc_floor
 from hotfeed.operators.decode import decode
 from hotfeed.operators.enrich import enrich
 from hotfeed.operators.upsert import OVERWRITTEN, RESULT_COLUMNS, records_to_rows
@@ -250,6 +251,34 @@ def stream_latest_per_title(spark: SparkSession, folder: str, now_ms: int = DEFA
                                                     "last_partition int, last_offset bigint, records bigint")
 
 
+def start_topic_trend(spark: SparkSession, source, base: str, now_ms: int | None = DEFAULT_NOW_MS, available_now: bool = True,
+                      max_files_per_trigger: int | None = None):
+    """Keep the hourly rank and popularity of every title in ``base``; returns (table, query).
+
+    Late records correct the hour of their own timestamp, however late they
+    come, so the state holds every hour and log position seen.
+    """
+    src = _source(spark, source, max_files_per_trigger).select(*POSITION, "timestamp", "value")
+    at = (*POSITION, "timestamp")
+    rec = enrich(decode(src, keep=at).where(F.col("is_valid") & F.col("title").isNotNull()), now_millis(now_ms), keep=at)
+    once = rec.select(*at, "title", "rank", "hot_count").dropDuplicates([*POSITION])
+    trend = once.groupBy("title", utc_floor("timestamp", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.min(F.when(F.col("rank") >= 1, F.col("rank"))).alias("best_rank"),
+        F.max("hot_count").alias("peak_hot_count"),
+        F.max_by("hot_count", F.struct("timestamp", "partition", "offset")).alias("last_hot_count"))
+    return _updates_to_table(trend, base, ["title", "hour_start"], "records", available_now)
+
+
+def topic_trend_hourly(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each title's records, best rank, peak and last popularity per UTC hour, kept up to date by a stream."""
+    table, q = start_topic_trend(spark, folder, job_folder(spark, "topic-trend"), now_ms,
+                                 max_files_per_trigger=max_files_per_trigger)
+    _finish(q)
+    return _rows_or_none(spark, table.state(spark), "title string, hour_start timestamp, records bigint, best_rank int, "
+                                                    "peak_hot_count bigint, last_hot_count bigint")
+
+
 def watermark_window_counts(spark: SparkSession, folder: str, delay: str = "10 minutes",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """One-minute counts of valid records by record time, dropping rows later than the watermark.

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -5,6 +6,7 @@ import sys
 import pyarrow.parquet as pq
 import pytest
 
+import brute
 from helpers import rows, table
 from hotfeed.plans import core, results
 from hotfeed.sources import topic
@@ -106,3 +108,22 @@ jobs._finish(*jobs.start_ingest(spark, {sf0001!r}, {str(tmp_path / "job")!r}, ta
 def test_single_file_glob(spark, sf001):
     df = topic.file_stream(spark, sf001)
     assert df.isStreaming
+
+
+def test_topic_trend_across_batches_and_restart(spark, sf001, split_dump, tmp_path):
+    want = {}
+    for r in sorted(brute.valid_records(sf001), key=brute.series_key):
+        if r["title"] is not None:
+            n, best, peak, _ = want.get((r["title"], brute.utc_hour(r["ts"])), (0, None, 0, 0))
+            best = min(x for x in (best, r["rank"]) if x is not None and x >= 1) if best or r["rank"] >= 1 else None
+            want[r["title"], brute.utc_hour(r["ts"])] = (n + 1, best, max(peak, r["hc"]), r["hc"])
+    live = tmp_path / "live"
+    live.mkdir()
+    files = sorted(os.listdir(split_dump))
+    for some in (files[:2], files[2:]):
+        for f in some:
+            os.link(os.path.join(split_dump, f), live / f)
+        table, q = jobs.start_topic_trend(spark, str(live), str(tmp_path / "job"), max_files_per_trigger=2)
+        jobs._finish(q)
+    got = {(r.title, r.hour_start.astimezone(dt.timezone.utc).replace(tzinfo=None)): tuple(r)[2:] for r in table.state(spark).collect()}
+    assert got == want

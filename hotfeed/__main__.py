@@ -19,10 +19,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hotfeed.plans import approx, core, graph, learn, lexicon, log_health, ratings, reports, results, similarity
+from hotfeed.plans import approx, breakout, core, graph, hotlist, learn, lexicon, log_health, ratings, reports, results, similarity
 from hotfeed.streaming import jobs as streaming
 
-MODULES = (core, log_health, reports, results, lexicon, ratings, learn, approx, similarity, graph, streaming)
+MODULES = (core, log_health, reports, hotlist, results, lexicon, ratings, learn, breakout, approx, similarity, graph, streaming)
 
 
 def available_jobs() -> dict:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hotfeed.plans import approx, core, learn, lexicon, log_health, ratings, reports, results, similarity
+from hotfeed.plans import approx, breakout, core, hotlist, learn, lexicon, log_health, ratings, reports, results, similarity
 
 JOBS = {
     "token_hits": core.token_hits_job, "substring_hits": core.substring_hits_job,
@@ -24,6 +24,9 @@ JOBS = {
     "heavy_hitter_titles_approx": approx.heavy_hitter_titles_approx,
     "near_duplicate_titles": similarity.near_duplicate_titles, "majority_rating": ratings.majority_rating,
     "lexicon_expansion": learn.lexicon_expansion, "hot_count_forecast": learn.hot_count_forecast,
+    "hotlist_by_hour": hotlist.hotlist_by_hour, "negative_surges": hotlist.negative_surges,
+    "source_coverage": hotlist.source_coverage, "quarantine_replay": results.quarantine_replay,
+    "sink_statements": results.sink_statements, "breakout_forecast": breakout.breakout_forecast,
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -31,7 +34,15 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 def final_plan(df):
     """The executed adaptive plan after running the query (exchange reuse applied)."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines, skipped = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-|"))
+        if skipped is not None and depth >= skipped:
+            continue  # what adaptive execution started from, of the query or of a subquery
+        skipped = depth if "== Initial Plan ==" in line else None
+        if skipped is None:
+            lines.append(line)
+    return "\n".join(lines)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -106,10 +106,11 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 a, b = (np.array([s.sum(dtype=np.uint64) if f else mixed(s * COUNT).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (1, 0))
                 keys, bits = [None] * len(sets), [None] * len(sets)
                 if full:
-                    values = signatures([sets[i] for i in full])
-                    high = (values >> np.uint32(16)).astype(">u2")
+                    # The values of a large set are all small: without mixing, their high bits would be 0 in every long text.
+                    values = mixed(signatures([sets[i] for i in full]).astype(np.uint64))
+                    high = (values >> np.uint64(48)).astype(">u2")
                     high = np.concatenate([high, high[:, :DEEPEST - DEPTH]], axis=1)  # the last tree goes on with the first values
-                    for i, k, low in zip(full, high, np.packbits(values >> np.uint32(7) & np.uint32(1), axis=1)):
+                    for i, k, low in zip(full, high, np.packbits(values >> np.uint64(7) & np.uint64(1), axis=1)):
                         keys[i], bits[i] = k.tobytes(), low.tobytes()
                 yield pa.RecordBatch.from_arrays([pa.array(ids[p], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                                                   pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),

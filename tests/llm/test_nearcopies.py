@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hotfeed.llm import nearcopies
@@ -66,6 +67,19 @@ def test_documents(spark, sf001):
     assert found(nearcopies.document_near_duplicates(spark, sf001)) == brute(rows, 2)
 
 
+def test_very_long_texts(spark):
+    # Made up: 24 unrelated texts of 600,000 words, and 8 copies with every fiftieth word changed.
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, 10_000, 600_000) for _ in range(24)]
+    for i in range(8):
+        copy = texts[i].copy()
+        copy[::50] = rng.integers(0, 10_000, len(copy[::50]))
+        texts.append(copy)
+    df = spark.createDataFrame([(i, " ".join(map(str, t.tolist()))) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in nearcopies.near_duplicates(df, 2).collect()}
+    assert got == {i: i if i < 24 else i - 24 for i in range(32)}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c"), (3, None)]
     got = nearcopies.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()

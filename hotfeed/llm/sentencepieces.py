@@ -179,6 +179,6 @@ def decoded(ids: DataFrame, model: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """Length and checksum of every document's ids, and whether they decode to its text."""
+    """Ids of every document with their number and checksum, and whether they decode to its text."""
     docs = table(spark, folder, "documents", "doc_id", "text")
-    return encoded(docs, tokenizer_file("piece_bpe_32k.model", tokenizer_folder), keep_ids=False).drop("ids")
+    return encoded(docs, tokenizer_file("piece_bpe_32k.model", tokenizer_folder))

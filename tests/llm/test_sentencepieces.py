@@ -29,6 +29,14 @@ def test_ids_equal_the_library(spark, model, sf001):
     assert back == {i: t or "" for i, t in docs}
 
 
+def test_documents_have_their_ids(spark, model, sf0001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    sp = SentencePieceProcessor(model_file=model)
+    for r in sentencepieces.encoded_documents(spark, sf0001).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == sp.encode(texts.pop(r.doc_id))
+    assert not texts
+
+
 def test_stream_without_words(model):
     """The window is cut and ids are given out in the middle of endless text, with the same result."""
     m, sp = sentencepieces.PieceModel(model), SentencePieceProcessor(model_file=model)

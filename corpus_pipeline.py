@@ -16,8 +16,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it."""
-    found = language.language_of("text", language.language_prototypes(docs))
+    """Drop documents whose language cannot be told: no text, or no letter in it.
+
+    Where no document has a language label to learn from, those with a letter stay too.
+    """
+    prototypes = language.language_prototypes(docs.where(F.col("lang") != language.UNDETERMINED))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of("text", prototypes)
     return docs.withColumn("_language", found).where(F.col("_language.lang") != language.UNDETERMINED).drop("_language")
 
 

@@ -14,5 +14,12 @@ def test_stages_on_odd_documents(spark, odd):
     assert packed.select("doc_id").distinct().count() == counts[3]
 
 
+def test_documents_without_language_labels(spark):
+    rows = [(1, "plain words"), (2, "слова"), (3, "12 + 3"), (4, ""), (5, None)]
+    for label in ("null", "'und'"):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", f"CAST({label} AS string) AS lang")
+        assert sorted(r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 100

@@ -40,8 +40,8 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of every document with their place in sequences of 2048 tokens."""
-    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token pieces of every document, with their ids and their place in sequences of 2048 tokens."""
+    return packing.packed_documents(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [

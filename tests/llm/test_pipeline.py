@@ -1,3 +1,5 @@
+import zlib
+
 import corpus_pipeline
 
 
@@ -22,4 +24,6 @@ def test_documents_without_language_labels(spark):
 
 
 def test_run(spark, sf0001):
-    assert corpus_pipeline.run(spark, sf0001).count() > 100
+    got = corpus_pipeline.run(spark, sf0001).collect()
+    assert len(got) > 100
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in got)

@@ -5,14 +5,16 @@ access key ids (access) and long hexadecimal runs (hex).  Their values are
 labelled examples of credential formats.  From each label's examples a
 probabilistic automaton is inferred: the examples form a prefix tree, and
 states whose continuations agree within a Hoeffding bound are merged.  Every
-other long token is then scored by its likelihood under each automaton; one
-that is as likely as the examples is a span of kind ``learned``.
+other token that is long enough, and every part of it between delimiters, is
+then scored by its likelihood under each automaton; one that is as likely as
+the examples is a span of kind ``learned``.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import deque
 
 import numpy as np
@@ -27,8 +29,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-SHORTEST = 20  # of the tokens that are scored
+SHORTEST = 20  # of the tokens that an access or hex match lies in
+DELIMITERS = "=/."  # may stand beside a credential, or in it
 IN_TOKEN = np.array([bool(re.match(r"[A-Za-z0-9+/_.=-]", chr(b))) and b < 128 for b in range(256)])
 SPAN = "array<struct<kind:string,start:int,end:int,value:int>>"
 
@@ -55,6 +59,7 @@ class Automaton:
     """A probabilistic automaton inferred from example strings by state merging."""
 
     def __init__(self, examples: list[str], alpha: float = 0.05):
+        self.shortest, self.longest = min(map(len, examples)), max(map(len, examples))
         self.total, self.ends, self.next = [0], [0], [{}]  # next: symbol -> [count, state]
         for s in examples:
             at = 0
@@ -129,6 +134,31 @@ class Automaton:
             at = step[1] if step else at
         return out / max(1, len(s))
 
+    def parts(self, token: str, bar: float) -> list[tuple[int, int, int]]:
+        """(symbols never seen in their place, start, end) of the parts of ``token`` with a likelihood of at least ``bar``.
+
+        Parts begin and end at delimiters or at the token's ends.  Only those
+        from its start may be more than twice as long as every example.
+        """
+        cuts = [i for i, c in enumerate(token) if c in DELIMITERS]
+        ends, found = {*cuts, len(token)}, []
+        for start in (0, *(i + 1 for i in cuts)):
+            stop = min(len(token), start + 2 * self.longest) if start else len(token)
+            at, total, unseen = 0, 0.0, 0
+            for i in range(start, stop):
+                step = self.next[at].get(token[i])
+                if step:
+                    total += math.log(step[0] / self.total[at])
+                    at = step[1]
+                else:
+                    total += math.log(1e-6)
+                    unseen += 1
+                if total < bar * (stop - start) - 1e-6:  # no part from here can reach the bar any more
+                    break
+                if i + 1 in ends and i + 1 - start >= self.shortest and total >= bar * (i + 1 - start) - 1e-9:
+                    found.append((unseen, start, i + 1))
+        return found
+
 
 def learn_formats(docs: DataFrame, sample_docs: int = 20_000, most: int = 600, least: int = 30) -> list[tuple[Automaton, float]]:
     """Automata of the credential formats in ``docs``, each with the likelihood a token must reach.
@@ -157,17 +187,31 @@ def learn_formats(docs: DataFrame, sample_docs: int = 20_000, most: int = 600, l
 
 
 def all_spans(text: str, formats: list[tuple[Automaton, float]]) -> list[tuple[str, int, int, int]]:
-    """Base spans plus long tokens in a learned format that no base span touches.
+    """Base spans plus tokens, or parts of them, in a learned format that no other span touches.
 
-    A learned token holds letters and digits.
+    What is learned holds letters and digits.  Of parts that overlap, the one
+    with the fewest symbols out of place counts, then the longest.
     """
     spans = base_spans(text)
-    if formats and has_long_token(text):
-        for m in TOKEN.finditer(text):
-            token = m[0]
-            if re.search("[0-9]", token) and re.search("[A-Za-z]", token) and not any(s < m.end() and m.start() < e for _, s, e, _ in spans) \
-                    and any(a.likelihood(token) >= bar for a, bar in formats):
-                spans.append(("learned", *m.span(), m.start()))
+    if not formats or not DIGIT.search(text):
+        return spans
+    taken: list[list[int]] = []  # by base spans: apart, in order
+    for _, start, end, _ in spans:
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], end)
+        else:
+            taken.append([start, end])
+    for m in re.finditer(f"[A-Za-z0-9+/_.=-]{{{min(a.shortest for a, _ in formats)},}}", text):
+        token, at = m[0], m.start()
+        if not DIGIT.search(token) or not LETTER.search(token):
+            continue
+        here: list[tuple[int, int]] = []
+        for _, start, end in sorted({p for a, bar in formats for p in a.parts(token, bar)}, key=lambda p: (p[0], p[1] - p[2], p[1])):
+            before = bisect_right(taken, at + end - 1, key=lambda t: t[0])  # spans that begin before the part ends
+            if (not before or taken[before - 1][1] <= at + start) and not any(s < end and start < e for s, e in here) \
+                    and DIGIT.search(token, start, end) and LETTER.search(token, start, end):
+                here.append((start, end))
+        spans += [("learned", at + start, at + end, at + start) for start, end in here]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

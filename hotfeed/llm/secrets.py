@@ -19,7 +19,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotfeed.llm.common import table
@@ -160,26 +160,24 @@ class Automaton:
         return found
 
 
-def learn_formats(docs: DataFrame, sample_docs: int = 20_000, most: int = 600, least: int = 30) -> list[tuple[Automaton, float]]:
+def learn_formats(docs: DataFrame, most: int = 600, least: int = 30) -> list[tuple[Automaton, float]]:
     """Automata of the credential formats in ``docs``, each with the likelihood a token must reach.
 
-    Examples come from about ``sample_docs`` documents chosen by a hash of
-    their id: up to ``most`` distinct values of each kind, and no automaton
-    for a kind with fewer than ``least``.  Three quarters of the examples
-    train; the likelihood that 95% of the others reach becomes the bar.
+    Examples come from all documents: up to ``most`` distinct values of each
+    kind, chosen by a hash, and no automaton for a kind with fewer than
+    ``least``.  Three quarters of the examples train; the likelihood that 95%
+    of the others reach becomes the bar.
     """
-    docs = docs.select("doc_id", "text")
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    draw = F.pmod(F.xxhash64(F.lit("secret sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-
     @F.pandas_udf("array<struct<kind:string,value:string>>")
     def examples(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "value": t[v:e][:200]} for k, _, e, v in base_spans(t)] for t in texts.fillna("")])
 
-    found = docs.where(draw < share).select(F.explode(examples("text")).alias("x")).select("x.*").distinct()
+    found = docs.select(F.explode(examples("text")).alias("x")).select("x.*").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))  # each task sends on its first ones only
+    chosen = found.withColumn("place", place).where(F.col("place") <= most).orderBy("kind", "place").collect()
     formats = []
     for kind in KINDS[:3]:
-        values = [r["value"] for r in found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect()]
+        values = [r["value"] for r in chosen if r["kind"] == kind]
         if len(values) >= least:
             a = Automaton([v for i, v in enumerate(values) if i % 4])
             formats.append((a, float(np.quantile([a.likelihood(v) for v in values[::4]], 0.05))))

@@ -1,18 +1,21 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-A paragraph (a line of text) is a sparse vector of word n-grams, hashed.  A
-logistic regression, trained on variations of known notices and on ordinary
-paragraphs of the corpus, gives the probability of every licence family.  The
-probability from which a paragraph counts is calibrated on paragraphs that
-were not trained on.  What passes is compared with all templates: if the closest
-one confirms the family, the paragraph has that licence; if it shares only
-part of a template's wording, it is a licence notice of unknown family; if it
-shares next to nothing, it is none.
+A paragraph is a sparse vector of word n-grams, hashed.  A logistic
+regression, trained on variations of known notices and on ordinary paragraphs
+of the corpus, gives the probability that it is a notice.  The probability
+from which a paragraph counts is calibrated on paragraphs that were not
+trained on.  Texts are scored in overlapping windows, so that a notice is found
+in a line of any length and across lines.  What passes is compared with all
+templates: a passage close to one has its family; if it shares only part of a
+template's wording, it is a licence notice of unknown family; if it shares
+next to nothing, it is none.
 """
 
 from __future__ import annotations
 
 import random
+import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +49,14 @@ BUCKETS = 1 << 18
 GRAMS = 3
 #: Punctuation separates words, except for the hyphen and the dot within names such as BY-NC and 4.0.
 BETWEEN = SPACE | np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "-."])
+WORD = re.compile(r"[^\x09-\x0D\x20!-,/:-@\[-`{-~]+")  # what BETWEEN leaves together
+WINDOWS = (8, 16, 32, 64)  # words; they advance by a quarter, so 49 words, more than any template has, lie in one
+AROUND = 80  # characters of its lines shown on either side of a notice
 
 
 def features(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed word n-grams of all paragraphs in a row, and where each paragraph's begin and end."""
-    words, cuts = hashed_words([p.replace(". ", "  ").removesuffix(".") for p in paragraphs], BETWEEN)
+    words, cuts = hashed_words([plain(p) for p in paragraphs], BETWEEN)
     grams, owner = [words], [np.repeat(np.arange(len(paragraphs)), np.diff(cuts))]
     for n in range(2, GRAMS + 1):
         if len(words) >= n:
@@ -119,24 +125,100 @@ class Classifier:
         # The bar: above nearly all ordinary paragraphs that were not trained on, and never below one half.
         known = 1 - scores(self.weights, self.bias, [t for t, x in zip(texts, test) if x])[:, -1]
         self.bar = max(0.5, float(np.quantile(known[labels[test] == len(FAMILIES)], 0.999)))
-        self.templates = [(f, word_pairs(t)) for f in FAMILIES for t in TEMPLATES[f]]
+        self.templates = [(f, set(zip(w, w[1:])), w) for f in FAMILIES for w in map(words_of, TEMPLATES[f])]
+        self.holding: dict[tuple[str, str], list[int]] = {}  # word pair -> templates
+        for k, (_, pairs, _) in enumerate(self.templates):
+            for pair in pairs:
+                self.holding.setdefault(pair, []).append(k)
 
-    def find(self, paragraphs: list[str]) -> list[tuple[int, str, float, float]]:
-        """(paragraph, family, probability, likeness to the closest template) of every notice."""
+    def windows(self, texts: list[str]) -> dict[int, list[list]]:
+        """Stretches of words that look like notices, by text: first word, end, probability.
+
+        Windows of several widths are scored over every text, across its
+        lines, and those that overlap are joined.
+        """
+        words, cuts = hashed_words([plain(t) for t in texts], BETWEEN)
+        if not len(words):
+            return {}
+        grams, begin = words, [self.weights[(words % np.uint64(BUCKETS)).astype(np.int32)]]  # weights of the n-grams that begin at each word
+        for n in range(2, GRAMS + 1):
+            grams = mixed(grams[:-1] * np.uint64(3) + words[n - 1:]) if len(words) >= n else words[:0]
+            begin.append(np.zeros_like(begin[0]))
+            begin[-1][:len(grams)] = self.weights[(grams % np.uint64(BUCKETS)).astype(np.int32)]
+        total = np.zeros((len(words) + 1, self.weights.shape[1]))
+        np.cumsum(sum(begin), axis=0, dtype=np.float64, out=total[1:])
+        size, hits = np.diff(cuts), []
+        for width in WINDOWS:
+            step = width // 4
+            many = np.where(size > 0, np.maximum(0, -((width - size) // step)) + 1, 0)
+            owner = np.repeat(np.arange(len(texts)), many)
+            a = cuts[owner] + step * (np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many))
+            b = np.minimum(a + width, cuts[owner + 1])
+            z = total[b] - total[a]
+            for n in range(2, GRAMS + 1):  # n-grams that run on past the window
+                for back in range(1, n):
+                    z -= np.where((b - back >= a)[:, None], begin[n - 1][b - back], 0)
+            z = z / np.sqrt(GRAMS * (b - a))[:, None] + self.bias
+            e = np.exp(z - z.max(axis=1, keepdims=True))
+            known = 1 - e[:, -1] / e.sum(axis=1)
+            hits += [(int(owner[k]), int(a[k] - cuts[owner[k]]), int(b[k] - cuts[owner[k]]), float(known[k])) for k in np.flatnonzero(known >= self.bar)]
+        found: dict[int, list[list]] = {}
+        for text, a, b, p in sorted(hits):
+            stretches = found.setdefault(text, [])
+            if stretches and a <= stretches[-1][1]:
+                stretches[-1][1:] = max(b, stretches[-1][1]), max(p, stretches[-1][2])
+            else:
+                stretches.append([a, b, p])
+        return found
+
+    def closest(self, words: list[str]) -> list[tuple[int, int, str, float]]:
+        """(first word, end, family, likeness) of the passages closest to a template; they do not overlap."""
+        places: dict[int, list[tuple[int, tuple[str, str]]]] = {}
+        for i, pair in enumerate(zip(words, words[1:])):
+            for t in self.holding.get(pair, ()):
+                places.setdefault(t, []).append((i, pair))
+        passages = []
+        for t, at in places.items():
+            family, pairs, _ = self.templates[t]
+            for k, (first, _) in enumerate(at):
+                seen, end = set(), first
+                for i, pair in at[k:k + 2 * len(pairs)]:
+                    if i - first > 1.5 * len(pairs) + 2:
+                        break
+                    if pair not in seen:
+                        seen.add(pair)
+                        end = i + 2
+                if len(seen) >= 0.3 * len(pairs):
+                    passages.append((len(seen) ** 2 / len(pairs), first - end, first, end, t, len(seen) / len(pairs)))
+        out: list[tuple[int, int, str, float]] = []
+        for _, _, first, end, t, like in sorted(passages, reverse=True):
+            if not any(a < end and first < b for a, b, _, _ in out):
+                out.append((first, end, self.templates[t][0] if like >= 0.6 else UNKNOWN, like))
+        return sorted(out)
+
+    def find(self, texts: list[str]) -> list[tuple[int, int, str, float, float, str]]:
+        """(text, line, family, probability, likeness to the closest template, notice) of every notice."""
         out = []
-        p = scores(self.weights, self.bias, paragraphs)
-        for i in np.flatnonzero(1 - p[:, -1] >= self.bar):
-            pairs = word_pairs(paragraphs[i])
-            like, _, closest = max((len(t & pairs) / len(t), len(t), f) for f, t in self.templates)
-            family = FAMILIES[int(p[i, :-1].argmax())]
-            if like >= 0.3:
-                out.append((int(i), family if closest == family and like >= 0.6 else UNKNOWN, float(1 - p[i, -1]), like))
+        for i, stretches in self.windows(texts).items():
+            text, matches, at = texts[i], WORD.finditer(plain(texts[i])), 0
+            for a, b, p in stretches:
+                here = [*islice(matches, a - at, b - at)]
+                at = b
+                for first, end, family, like in self.closest([m[0].lower().rstrip(".") for m in here]):
+                    start, stop = here[first].start(), here[end - 1].end()
+                    line_end = text.find("\n", stop)
+                    notice = text[max(text.rfind("\n", 0, start) + 1, start - AROUND):min(line_end if line_end >= 0 else len(text), stop + AROUND)]
+                    out.append((i, text.count("\n", 0, start), family, p, like, notice))
         return out
 
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
-    words = [w.strip(".,;:!?()\"'*#$%&|") for w in text.lower().split()]
-    return set(zip(["", *words], words)) - {("", words[0] if words else "")} or {("", "")}
+def plain(text: str) -> str:
+    """The text without dots that end sentences and dashes that begin comments; places stay."""
+    return text.replace(". ", "  ").replace(".\n", " \n").replace(".\r", " \r").replace("--", "  ").removesuffix(".")
+
+
+def words_of(text: str) -> list[str]:
+    return [w.lower().rstrip(".") for w in WORD.findall(plain(text))]
 
 
 def train(docs: DataFrame, sample_docs: int = 1500) -> Classifier:
@@ -157,9 +239,9 @@ NOTICES = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int32()), ("family
 def licence_notices(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Every licence notice in ``docs`` (doc_id, text).
 
-    Columns: doc_id, paragraph (from 0), family (an SPDX identifier or
-    ``unknown``), probability, likeness (share of the closest template's word
-    pairs found), notice.  Whole texts are read; null and empty texts have no
+    Columns: doc_id, paragraph (the line it begins in, from 0), family (an SPDX
+    identifier or ``unknown``), probability, likeness (share of the closest
+    template's word pairs found), notice (with a little of its lines).  Whole texts are read; null and empty texts have no
     notices, and repeated rows repeat theirs.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)  # a fixed-size table of weights
@@ -168,12 +250,7 @@ def licence_notices(docs: DataFrame, classifier: Classifier) -> DataFrame:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             for p in portions(texts):
-                lines = [t.split("\n") for t in texts[p]]
-                owner = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
-                first = np.cumsum([0, *(len(x) for x in lines)])
-                flat = [x for some in lines for x in some]
-                rows = [(ids[p][owner[i]], int(i - first[owner[i]]), family, prob, like, flat[i])
-                        for i, family, prob, like in shared.value.find(flat)]
+                rows = [(ids[p][i], *notice) for i, *notice in shared.value.find(texts[p])]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), NOTICES)], schema=NOTICES)
 

@@ -6,9 +6,9 @@ of the corpus, gives the probability that it is a notice.  The probability
 from which a paragraph counts is calibrated on paragraphs that were not
 trained on.  Texts are scored in overlapping windows, so that a notice is found
 in a line of any length and across lines.  What passes is compared with all
-templates: a passage close to one has its family; if it shares only part of a
-template's wording, it is a licence notice of unknown family; if it shares
-next to nothing, it is none.
+templates: a passage close to one that names the same licence and version has
+its family; if it shares only part of a template's wording, it is a licence
+notice of unknown family; if it shares next to nothing, it is none.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ GRAMS = 3
 BETWEEN = SPACE | np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "-."])
 WORD = re.compile(r"[^\x09-\x0D\x20!-,/:-@\[-`{-~]+")  # what BETWEEN leaves together
 WINDOWS = (8, 16, 32, 64)  # words; they advance by a quarter, so 49 words, more than any template has, lie in one
+#: Words that tell similar licences apart: names, variants and version numbers.
+NAMING = re.compile(r"v?\d+(\.\d+)*|mit|by|(by|cc)-.*|.*(gpl|lesser|library|affero|apache|mozilla|bsd|clause|attribution|noncommercial|sharealike|noderiv).*")
 AROUND = 80  # characters of its lines shown on either side of a notice
 
 
@@ -193,7 +195,8 @@ class Classifier:
         out: list[tuple[int, int, str, float]] = []
         for _, _, first, end, t, like in sorted(passages, reverse=True):
             if not any(a < end and first < b for a, b, _, _ in out):
-                out.append((first, end, self.templates[t][0] if like >= 0.6 else UNKNOWN, like))
+                same = naming(words[first:end]) == naming(self.templates[t][2])
+                out.append((first, end, self.templates[t][0] if same and like >= 0.6 else UNKNOWN, like))
         return sorted(out)
 
     def find(self, texts: list[str]) -> list[tuple[int, int, str, float, float, str]]:
@@ -221,6 +224,10 @@ def words_of(text: str) -> list[str]:
     return [w.lower().rstrip(".") for w in WORD.findall(plain(text))]
 
 
+def naming(words: list[str]) -> set[str]:
+    return {w for w in words if NAMING.fullmatch(w)}
+
+
 def train(docs: DataFrame, sample_docs: int = 1500) -> Classifier:
     """Train with an ordinary paragraph of each of about ``sample_docs`` documents, chosen by a hash of their id."""
     docs = docs.select("doc_id", "text")

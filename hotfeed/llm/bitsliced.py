@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from hotfeed.llm import vectors
 from hotfeed.llm.common import table
 
-LIMIT = 1 << 27  # attributes are held within +-LIMIT, so scores stay within 64 bits
-
-
-def quantised(matrix: np.ndarray, scale: int) -> np.ndarray:
-    return np.clip(np.floor(matrix * scale), -LIMIT, LIMIT).astype(np.int64)
-
 
 def bitmap(rows: np.ndarray) -> np.ndarray:
     """Booleans (..., n) as words (..., ceil(n / 64))."""
@@ -96,23 +90,23 @@ class Block:
         found = members(above, n)
         if len(found) < k:
             found = np.concatenate([found, members(equal, n)[:k - len(found)]])
-        return self.ids[found], self.values[found] @ weights
+        return self.ids[found], vectors.inner_products(self.values[found], weights[None])[:, 0]
 
 
 def top_inner_products(embeddings: DataFrame, is_query, k: int = 10, scale: int = 1024, block_rows: int = 8192) -> DataFrame:
     """The k highest integer inner products of every query row with the other rows.
 
-    Components count as floor(scale * x), held within +-2**27.  Which rows
-    take part, and what repeated ids and shorter vectors mean, is as in
-    :func:`hotfeed.llm.vectors.usable` and ``packed``.
+    Components count as floor(scale * x), however large; a score beyond 64
+    bits is an error.  Which rows take part, and what repeated ids mean, is as
+    in :func:`hotfeed.llm.vectors.usable`; missing components count as 0.
     Columns: query_id, rank, vec_id, score (long).
     """
     def nearest(block, ids, matrix, k):
-        for q, w in zip(ids, quantised(matrix, scale)):
+        for q, w in zip(ids, vectors.quantised(matrix, scale)):
             yield q, *block.top(int(q), w, k)
 
-    return vectors.search(embeddings, is_query, k, lambda ids, m: Block(ids, quantised(m, scale)), nearest,
-                          block_rows, 1024, "long")
+    return vectors.search(embeddings, is_query, k, lambda ids, m: Block(ids, vectors.quantised(m, scale)), nearest,
+                          block_rows, "long")
 
 
 def top_embeddings(spark: SparkSession, folder: str) -> DataFrame:

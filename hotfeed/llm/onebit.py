@@ -90,7 +90,7 @@ def nearest_inner_products(embeddings: DataFrame, is_query, k: int = 20, bound:
                 yield q, block.ids[rows[best]], scores[best]
 
     vectors_ = embeddings.where(F.exists("embedding", lambda x: x != 0))
-    return vectors.search(vectors_, is_query, k, lambda ids, m: Codes(ids, m, seed), nearest, block_rows, 1024, "double")
+    return vectors.search(vectors_, is_query, k, lambda ids, m: Codes(ids, m, seed), nearest, block_rows, "double")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

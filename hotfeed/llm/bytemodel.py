@@ -181,7 +181,7 @@ SCORES_ARROW = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_t
                           ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("n_bytes", pa.int64()), ("score", pa.float64())])
 
 
-def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_bytes: int = 16 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_bytes: int = 24 << 20) -> DataFrame:
     """Log10 probabilities of whole texts under the byte model and under word frequencies.
 
     ``docs`` has doc_id and text; the model and the frequencies are learned

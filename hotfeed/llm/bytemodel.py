@@ -203,7 +203,7 @@ def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_byte
         """Distinct keys of a block, and how often its training texts hold each."""
         texts, learned = group.column("text").to_pylist(), group.column("learned").to_numpy()
         found = []
-        for p in portions(texts, 1 << 21):
+        for p in portions(texts, 1 << 20):
             for keys, sizes in (ngram_keys(texts[p], depth), word_keys(texts[p])):
                 twice = np.sort(keys << 1 | np.repeat(learned[p], sizes))
                 first = np.flatnonzero(np.diff(twice, prepend=-1))
@@ -226,7 +226,7 @@ def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_byte
         keys, value = answers.column("key").to_numpy()[order], answers.column("value").to_numpy()[order]
         base = lambda c: np.log10((c + 1) / (tokens + distinct + 1))
         out = []
-        for p in portions(texts, 1 << 21):
+        for p in portions(texts, 1 << 20):
             k, sizes = ngram_keys(texts[p], depth)
             w, many = word_keys(texts[p])
             owner = np.repeat(np.arange(len(sizes)), many)

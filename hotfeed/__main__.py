@@ -19,10 +19,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hotfeed.plans import approx, breakout, core, graph, hotlist, learn, lexicon, log_health, ratings, reports, results, similarity
+from hotfeed.plans import (approx, breakout, core, graph, hotlist, learn, lexicon, log_health, raters, ratings, relabel, reports,
+                           results, similarity, topics)
+from hotfeed.streaming import delays, dropouts
 from hotfeed.streaming import jobs as streaming
 
-MODULES = (core, log_health, reports, hotlist, results, lexicon, ratings, learn, breakout, approx, similarity, graph, streaming)
+MODULES = (core, log_health, reports, hotlist, topics, results, lexicon, relabel, ratings, raters, learn, breakout, approx, similarity,
+           graph, streaming, dropouts, delays)
 
 
 def available_jobs() -> dict:

@@ -54,7 +54,7 @@ def learn_labels(ratings: DataFrame, rounds: int = 20) -> tuple[DataFrame, DataF
     return titles, raters
 
 
-def rated_titles(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def _rated_titles(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Learn from all ratings and write both tables, ``titles`` and ``raters``, to ``out_dir``."""
     ratings = usable_ratings(read_table(spark, folder, TITLE_RATINGS, ("title", "rater", "sentiment")))
     paths = [fs.join(out_dir, name) for name in ("titles", "raters")]
@@ -68,7 +68,7 @@ def rater_weighted_labels(spark: SparkSession, folder: str, out_dir: str | None
 
     The raters' error rates are left in ``out_dir``/raters (default: a new folder).
     """
-    titles, _ = rated_titles(spark, folder, out_dir or run_folder(spark, "rated-titles"))
+    titles, _ = _rated_titles(spark, folder, out_dir or run_folder(spark, "rated-titles"))
     best = F.greatest(*(F.round(k, 6) for k in LABELS))
     label = F.coalesce(*(F.when(F.round(k, 6) == best, k) for k in LABELS))  # the first of equals
     return titles.select("title", "ratings", *(F.col(k).alias(k.lower()) for k in LABELS), label.alias("label"))
@@ -76,6 +76,6 @@ def rater_weighted_labels(spark: SparkSession, folder: str, out_dir: str | None
 
 def rater_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rater says what under each true label: rater, true_label, negative, neutral, positive."""
-    _, raters = rated_titles(spark, folder, run_folder(spark, "rated-titles"))
+    _, raters = _rated_titles(spark, folder, run_folder(spark, "rated-titles"))
     rows = F.explode(F.array(*(F.struct(F.lit(t).alias("true_label"), *(F.col(f"{t}_as_{s}").alias(s.lower()) for s in LABELS)) for t in LABELS)))
     return raters.select("rater", rows.alias("r")).select("rater", "r.*")

@@ -93,13 +93,14 @@ def script_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
 # -- vocabulary ------------------------------------------------------------------
 
 def _term_counts(terms_per_record: DataFrame, out: str) -> DataFrame:
-    """Occurrences and records per term from one array column ``_terms`` per record."""
-    counted = terms_per_record.select(F.explode(F.transform(
-        F.array_distinct("_terms"),
-        lambda term: F.struct(term.alias(out), F.size(F.filter("_terms", lambda x: x == term)).alias("n"))
-    )).alias("_t"))
-    return counted.groupBy(F.col("_t")[out].alias(out)).agg(
-        F.sum(F.col("_t.n")).cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("records"))
+    """Occurrences and records per term from one array column ``_terms`` per record.
+
+    In a record's sorted terms, the first of each run of equal ones counts the record.
+    """
+    flagged = F.transform("_terms", lambda term, i: F.struct(
+        term.alias(out), (~F.equal_null(term, F.get("_terms", i - 1))).cast("int").alias("first")))
+    return terms_per_record.select(F.array_sort("_terms").alias("_terms")).select(F.explode(flagged).alias("_t")) \
+        .groupBy(F.col("_t")[out].alias(out)).agg(F.count(F.lit(1)).alias("occurrences"), F.sum("_t.first").alias("records"))
 
 
 def english_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,15 +165,15 @@ def sentiment_by_source_day(spark: SparkSession, folder: str, now_ms: int = DEFA
 
 
 def heat_by_label_hour(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
-    """Hourly popularity split by sentiment label."""
+    """Hourly popularity split by sentiment label: 0 where a label has no records, null where a sum exceeds 64 bits."""
     r = _records(spark, folder, now_ms)
     lab, hc = F.col("sentiment_label"), F.col("hot_count")
 
     def part(name):
-        return F.coalesce(F.sum(F.when(lab == name, hc)), F.lit(0)).cast("bigint")
+        return F.try_sum(F.when(lab == name, hc).otherwise(0))
 
     return r.groupBy(utc_floor("timestamp", 3600).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(hc).cast("bigint").alias("heat_total"),
+        F.count(F.lit(1)).alias("records"), F.try_sum(hc).alias("heat_total"),
         part(POSITIVE).alias("heat_positive"), part(NEUTRAL).alias("heat_neutral"),
         part(NEGATIVE).alias("heat_negative"))
 

@@ -15,7 +15,7 @@ HOUR = 3600 * 1_000_000
 DAY = 24 * HOUR
 
 
-def titled_records(spark: SparkSession, folder: str) -> DataFrame:
+def _titled_records(spark: SparkSession, folder: str) -> DataFrame:
     """Title and time (microseconds since 1970) of every valid record that has a title."""
     v = valid_records(spark, folder, extra=("timestamp",)).where(F.col("title").isNotNull())
     return v.select("title", F.unix_micros("timestamp").alias("at"))
@@ -30,7 +30,7 @@ def topic_survival(spark: SparkSession, folder: str, quiet_hours: int = 24) -> D
     Columns: sentiment_label, hours (with at least one end), ended, at_risk, survival.
     """
     checkpoint_root(spark)
-    lives = titled_records(spark, folder).groupBy("title").agg(F.min("at").alias("first"), F.max("at").alias("last")).checkpoint()
+    lives = _titled_records(spark, folder).groupBy("title").agg(F.min("at").alias("first"), F.max("at").alias("last")).checkpoint()
     over = F.col("last") < lives.select(F.max("last")).scalar() - quiet_hours * HOUR
     ages = lives.groupBy(sentiment_label("title").alias("sentiment_label"), F.floor((F.col("last") - F.col("first")) / HOUR).alias("hours")).agg(
         F.count(F.lit(1)).alias("titles"), F.count_if(over).alias("ended"))
@@ -51,7 +51,7 @@ def topics_trending_together(spark: SparkSession, folder: str, min_shared: int =
     Columns: title_a, title_b, shared_hours, jaccard.
     """
     checkpoint_root(spark)
-    listed = titled_records(spark, folder).select("title", F.floor(F.col("at") / HOUR).alias("hour")).distinct().checkpoint()
+    listed = _titled_records(spark, folder).select("title", F.floor(F.col("at") / HOUR).alias("hour")).distinct().checkpoint()
     crowd = listed.groupBy("hour").agg(F.count(F.lit(1)).alias("topics"))
     place = F.struct("topics", "hour")
     sets = listed.join(crowd, "hour").groupBy("title").agg(F.array_sort(F.collect_list(place))["hour"].alias("hours")) \
@@ -81,7 +81,7 @@ def emerging_terms_daily(spark: SparkSession, folder: str, min_titles: int = 3,
     Columns: day, term, new_titles, earlier_titles, base_share, score.
     """
     checkpoint_root(spark)
-    new = titled_records(spark, folder).groupBy("title").agg(F.floor(F.min("at") / DAY).cast("int").alias("day")).checkpoint()
+    new = _titled_records(spark, folder).groupBy("title").agg(F.floor(F.min("at") / DAY).cast("int").alias("day")).checkpoint()
     # A window holds one row per day, of the feed or of one term.
     before = lambda w: w.orderBy("day").rangeBetween(-base_days, -1)
     days = new.groupBy("day").agg(F.count(F.lit(1)).alias("n")) \

@@ -126,3 +126,12 @@ def test_message_sizes_and_scan(spark, sf001, pos):
     assert scan.count() == len(table(sf001, "topic_messages"))
     tap = log_health.raw_tap_lines(spark, sf001).where("line = '【Kafka原始数据】> null'").count()
     assert tap == sum(1 for m in table(sf001, "topic_messages") if m["value"] is None or m["value"] == b"null")
+
+
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_dedup_records_keeps_each_position_once(spark, request, name):
+    folder = request.getfixturevalue(name)
+    got = log_health.dedup_records(spark, folder).collect()
+    value = lambda v: None if v is None else bytes(v)
+    want = {(m["topic"], m["partition"], m["offset"]): value(m["value"]) for m in brute.positions(folder)}
+    assert {(r.topic, r.partition, r.offset): value(r.value) for r in got} == want and len(got) == len(want)

@@ -165,3 +165,28 @@ def test_daily_groupings(spark, sf001, recs):
         row = got[t]
         assert (row.records, row.best_rank, row.peak_hot_count, row.ranks_held) == (
             len(g), min(ranks) if ranks else None, max(x["hc"] for x in g), len(set(ranks)))
+
+
+def feed_of(spark, folder, rows):
+    """A topic dump of made-up messages (minute, title, popularity)."""
+    import json
+
+    df = spark.createDataFrame([(None, json.dumps({"rank": 1, "title": t, "hot_count": h}).encode(), "trend.hotlist", 0, i,
+                                 dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m), 0) for i, (m, t, h) in enumerate(rows)],
+                               "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    df.write.parquet(f"{folder}/topic_messages.parquet")
+    return str(folder)
+
+
+def test_heat_beyond_64_bits_is_null_for_its_sum_only(spark, tmp_path):
+    most = str(2**63 - 1)
+    folder = feed_of(spark, tmp_path, [(0, "good", most), (1, "good", most), (2, "bad", "7"), (70, "good", "5"), (130, "plain", most)])
+    got = [tuple(r)[1:] for r in reports.heat_by_label_hour(spark, folder).orderBy("hour_start").collect()]
+    assert got == [(3, None, None, 0, 7), (1, 5, 5, 0, 0), (1, 2**63 - 1, 0, 2**63 - 1, 0)]
+
+
+def test_terms_of_a_very_long_title(spark, tmp_path):
+    words = [f"w{i}" for i in range(20_000)]
+    folder = feed_of(spark, tmp_path, [(0, " ".join(words * 2), "1"), (1, "w1 w1", "1")])
+    got = {r.token: (r.occurrences, r.records) for r in reports.english_token_counts(spark, folder).collect()}
+    assert got == {w: (2, 1) for w in words} | {"w1": (4, 2)}

@@ -152,33 +152,58 @@ def neighbours(classes: DataFrame) -> DataFrame:
     return rows.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key").mapInArrow(walk, "x long, y long").distinct()
 
 
+def spans(low: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indices low[0], low[0] + 1, ... (size[0] of them), then those from low[1], and so on."""
+    return np.repeat(low - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+
+
 def linked(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Spanning links (document, smallest document) of sets that are similar, directly or through others.
 
-    Breadth first: a document taken up is compared with all that are not yet
-    linked, by their full sets.
+    Two sets that share ``percent`` % of their shingles also share one of the
+    rarest in each: as many as the set may lack, plus one.  Breadth first, a
+    document taken up is compared, by full sets, with those not yet linked
+    that hold one of its rarest among theirs.  What many unrelated texts
+    share, such as a notice, is not rare and costs nothing.
     """
     order = np.argsort(ids, kind="stable")
-    _, flat = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    _, flat, count = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(count), np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(count))
     size = np.array([len(sets[i]) for i in order])
-    starts = np.cumsum(size) - size
-    marks = np.zeros(int(flat.max()) + 1, np.int32)
-    rest, rest_flat = np.arange(len(order)), flat
-    out = []
-    while len(rest) > 1:
-        root, queue, waiting = rest[0], [rest[0]], True
-        rest_flat, rest = rest_flat[size[rest[0]]:], rest[1:]
-        while queue and len(rest):
+    starts, owner = np.cumsum(size) - size, np.repeat(np.arange(len(order)), size)
+    flat = rarity[flat]
+    flat = flat[np.lexsort((flat, owner))]  # each set from its rarest shingle on
+    rare = size - -(-percent * size // 100) + 1
+    place = spans(starts, rare)
+    place = place[np.argsort(flat[place], kind="stable")]
+    holders = owner[place]  # of each shingle that is rare for someone, in order of rarity
+    low = np.searchsorted(flat[place], np.arange(len(count)))
+    many = np.diff(low, append=len(place))
+    marks, free, out = np.zeros(len(count), np.int32), np.ones(len(order), bool), []
+    for root in range(len(order)):
+        queue = [root] if free[root] else []
+        free[root] = False
+        while queue:
             u = queue.pop()
             own = flat[starts[u]:starts[u] + size[u]]
-            marks[own] = 1
-            common = np.add.reduceat(marks[rest_flat], np.cumsum(size[rest]) - size[rest])
-            marks[own] = 0
-            near = 100 * common >= percent * (size[rest] + size[u] - common)
-            if near.any():
-                queue += rest[near].tolist()
-                out += [(int(ids[order[v]]), int(ids[order[root]])) for v in rest[near]]
-                rest_flat, rest = rest_flat[np.repeat(~near, size[rest])], rest[~near]
+            held = own[:rare[u]][many[own[:rare[u]]] > 0]
+            at = spans(low[held], many[held])
+            open_ = free[holders[at]]
+            others = holders[at[open_]]
+            # Holders that are linked by now leave the lists.
+            many[held] = np.bincount(np.repeat(np.arange(len(held)), many[held])[open_], minlength=len(held))
+            holders[spans(low[held], many[held])] = others
+            others = np.unique(others)
+            others = others[100 * np.minimum(size[others], size[u]) >= percent * np.maximum(size[others], size[u])]
+            if len(others):
+                marks[own] = 1
+                common = np.add.reduceat(marks[flat[spans(starts[others], size[others])]], np.cumsum(size[others]) - size[others])
+                marks[own] = 0
+                near = others[100 * common >= percent * (size[others] + size[u] - common)]
+                free[near] = False
+                queue += near.tolist()
+                out += [(int(ids[order[v]]), int(ids[order[root]])) for v in near]
     return out
 
 

@@ -67,6 +67,19 @@ def test_documents(spark, sf001):
     assert found(nearcopies.document_near_duplicates(spark, sf001)) == brute(rows, 2)
 
 
+def test_unrelated_texts_with_one_notice(spark):
+    # Made up: 3,000 unrelated texts that end with the same 60 words, and a near copy of every hundredth.
+    rng = np.random.default_rng(6)
+    notice, texts = " ".join(f"n{i}" for i in range(60)), [rng.integers(0, 10**6, 40) for _ in range(3000)]
+    for i in range(0, 3000, 100):
+        copy = texts[i].copy()
+        copy[3] = -1
+        texts.append(copy)
+    rows = [(i, " ".join(map(str, t.tolist())) + " " + notice) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in nearcopies.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()}
+    assert got == {i: i if i < 3000 else (i - 3000) * 100 for i in range(3030)}
+
+
 def test_very_long_texts(spark):
     # Made up: 24 unrelated texts of 600,000 words, and 8 copies with every fiftieth word changed.
     rng = np.random.default_rng(5)

@@ -16,15 +16,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it.
+    """Drop documents whose language cannot be told (no text, or no letter in it); ``lang`` becomes the predicted language.
 
-    Where no document has a language label to learn from, those with a letter stay too.
+    This fills in missing labels and corrects wrong ones.  Where no document
+    has a label to learn from, those with a letter stay as they are.
     """
     prototypes = language.language_prototypes(docs.where(F.col("lang") != language.UNDETERMINED))
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.language_of("text", prototypes)
-    return docs.withColumn("_language", found).where(F.col("_language.lang") != language.UNDETERMINED).drop("_language")
+    found = docs.withColumn("_language", language.language_of("text", prototypes)["lang"])
+    return found.where(F.col("_language") != language.UNDETERMINED).withColumn("lang", F.col("_language")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_documents_without_language_labels(spark):
         assert sorted(r.doc_id for r in corpus_pipeline.with_known_language(spark, docs, "").collect()) == [1, 2]
 
 
+def test_language_labels_are_corrected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").where("length(text) > 200")
+    true = {r.doc_id: r.lang for r in docs.collect()}
+    wrong = docs.selectExpr("doc_id", "text", "CASE doc_id % 10 WHEN 0 THEN NULL WHEN 1 THEN 'fr' ELSE lang END AS lang")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.with_known_language(spark, wrong, "").collect()}
+    assert got.keys() == true.keys() and sum(got[i] == true[i] for i in true) >= 0.99 * len(true)
+
+
 def test_run(spark, sf0001):
     got = corpus_pipeline.run(spark, sf0001).collect()
     assert len(got) > 100

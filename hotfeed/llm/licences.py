@@ -5,10 +5,11 @@ regression, trained on variations of known notices and on ordinary paragraphs
 of the corpus, gives the probability that it is a notice.  The probability
 from which a paragraph counts is calibrated on paragraphs that were not
 trained on.  Texts are scored in overlapping windows, so that a notice is found
-in a line of any length and across lines.  What passes is compared with all
-templates: a passage close to one that names the same licence and version has
-its family; if it shares only part of a template's wording, it is a licence
-notice of unknown family; if it shares next to nothing, it is none.
+in a line of any length and across lines.  The regression names the family of
+what passes.  A template of that family confirms it, if the passage is close to
+it and names the same licence and version; otherwise the notice is of unknown
+family, as are those that resemble no template but whose distinct words score
+high as well.
 """
 
 from __future__ import annotations
@@ -45,6 +46,19 @@ TEMPLATES = {
 }
 FAMILIES = sorted(TEMPLATES)
 UNKNOWN = "unknown"
+#: How other licences are applied; they teach what licences have in common.
+OTHERS = [
+    "This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose, "
+    "including commercial applications, and to alter it and redistribute it freely.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+    "Everyone is permitted to copy and distribute verbatim or modified copies of this license document.",
+    "You may distribute this package under the terms of the Artistic License.",
+    "The author has dedicated this work to the public domain by waiving all rights to it worldwide under copyright law.",
+]
+CLASSES = [*FAMILIES, UNKNOWN]  # of the regression, before the last one, which is ordinary text
+for _family, _notices in TEMPLATES.items():
+    _notices.append(f"SPDX-License-Identifier: {_family}")
 BUCKETS = 1 << 18
 GRAMS = 3
 #: Punctuation separates words, except for the hyphen and the dot within names such as BY-NC and 4.0.
@@ -53,6 +67,9 @@ WORD = re.compile(r"[^\x09-\x0D\x20!-,/:-@\[-`{-~]+")  # what BETWEEN leaves tog
 WINDOWS = (8, 16, 32, 64)  # words; they advance by a quarter, so 49 words, more than any template has, lie in one
 #: Words that tell similar licences apart: names, variants and version numbers.
 NAMING = re.compile(r"v?\d+(\.\d+)*|mit|by|(by|cc)-.*|.*(gpl|lesser|library|affero|apache|mozilla|bsd|clause|attribution|noncommercial|sharealike|noderiv).*")
+#: What follows the common opening of the BSD licences where the third clause, on names, is missing.
+TWO_CLAUSES = re.compile(r"(?is)(?:(?!neither the name).){0,1500}?this software is provided")
+SURE = 0.95  # probability that makes a notice of what resembles no template
 AROUND = 80  # characters of its lines shown on either side of a notice
 
 
@@ -95,18 +112,18 @@ class Classifier:
 
     def __init__(self, ordinary: list[str], per_notice: int = 40, seed: int = 3, rounds: int = 60):
         rng = random.Random(seed)
-        grams = [set(p.lower().split()) for ts in TEMPLATES.values() for p in ts]
+        notices = [(f, t) for f in FAMILIES for t in TEMPLATES[f]] + [(UNKNOWN, t) for t in OTHERS]
+        grams = [set(t.lower().split()) for _, t in notices]
         ordinary = [p for p in ordinary if p.strip() and not any(len(g & set(p.lower().split())) > 0.6 * len(g) for g in grams)] or ["text"]
         filler = [w for p in ordinary[:500] for w in p.split()[:20]]
         texts, labels = [], []
-        for k, family in enumerate(FAMILIES):
-            for notice in TEMPLATES[family]:
-                texts += [varied(notice, filler, rng) for _ in range(per_notice)]
-                labels += [k] * per_notice
+        for family, notice in notices:
+            texts += [varied(notice, filler, rng) for _ in range(per_notice)]
+            labels += [CLASSES.index(family)] * per_notice
         # The words put around notices occur as often without one.
         ordinary = ordinary + [" ".join(rng.choices(filler, k=rng.choice((1, 2, 4, 8, 16)))) for _ in texts]
         texts += ordinary
-        labels = np.array(labels + [len(FAMILIES)] * len(ordinary))
+        labels = np.array(labels + [len(CLASSES)] * len(ordinary))
         test = np.arange(len(texts)) % 4 == 0
         flat, cuts = features(texts)
         size = np.diff(cuts)
@@ -114,8 +131,8 @@ class Classifier:
         keep = ~test[row] & (flat != 0)
         used, column = np.unique(flat[keep], return_inverse=True)
         row, value = row[keep], (1 / np.sqrt(np.maximum(size, 1)))[row[keep]]
-        w, bias = np.zeros((len(used), len(FAMILIES) + 1)), np.zeros(len(FAMILIES) + 1)
-        want = np.eye(len(FAMILIES) + 1)[labels]
+        w, bias = np.zeros((len(used), len(CLASSES) + 1)), np.zeros(len(CLASSES) + 1)
+        want = np.eye(len(CLASSES) + 1)[labels]
         for _ in range(rounds):
             z = np.stack([np.bincount(row, value * w[column, c], len(texts)) for c in range(w.shape[1])], axis=1) + bias
             e = np.exp(z - z.max(axis=1, keepdims=True))
@@ -126,8 +143,9 @@ class Classifier:
         self.weights[used] = w
         # The bar: above nearly all ordinary paragraphs that were not trained on, and never below one half.
         known = 1 - scores(self.weights, self.bias, [t for t, x in zip(texts, test) if x])[:, -1]
-        self.bar = max(0.5, float(np.quantile(known[labels[test] == len(FAMILIES)], 0.999)))
-        self.templates = [(f, set(zip(w, w[1:])), w) for f in FAMILIES for w in map(words_of, TEMPLATES[f])]
+        self.bar = max(0.5, float(np.quantile(known[labels[test] == len(CLASSES)], 0.999)))
+        self.templates = [(f, set(zip(w, w[1:])), w) for f, t in notices for w in [words_of(t)]]
+        self.vocabulary = {x for _, _, w in self.templates for x in w}
         self.holding: dict[tuple[str, str], list[int]] = {}  # word pair -> templates
         for k, (_, pairs, _) in enumerate(self.templates):
             for pair in pairs:
@@ -173,15 +191,18 @@ class Classifier:
                 stretches.append([a, b, p])
         return found
 
-    def closest(self, words: list[str]) -> list[tuple[int, int, str, float]]:
-        """(first word, end, family, likeness) of the passages closest to a template; they do not overlap."""
+    def closest(self, words: list[str]) -> list[tuple[int, int, float, dict[str, float]]]:
+        """(first word, end, likeness, likeness by family) of the passages closest to a template; they do not overlap.
+
+        The likenesses by family are those to templates that name the same licence and version.
+        """
         places: dict[int, list[tuple[int, tuple[str, str]]]] = {}
         for i, pair in enumerate(zip(words, words[1:])):
             for t in self.holding.get(pair, ()):
                 places.setdefault(t, []).append((i, pair))
         passages = []
         for t, at in places.items():
-            family, pairs, _ = self.templates[t]
+            _, pairs, _ = self.templates[t]
             for k, (first, _) in enumerate(at):
                 seen, end = set(), first
                 for i, pair in at[k:k + 2 * len(pairs)]:
@@ -192,12 +213,29 @@ class Classifier:
                         end = i + 2
                 if len(seen) >= 0.3 * len(pairs):
                     passages.append((len(seen) ** 2 / len(pairs), first - end, first, end, t, len(seen) / len(pairs)))
-        out: list[tuple[int, int, str, float]] = []
+        out: list[tuple[int, int, float, dict[str, float]]] = []
         for _, _, first, end, t, like in sorted(passages, reverse=True):
-            if not any(a < end and first < b for a, b, _, _ in out):
-                same = naming(words[first:end]) == naming(self.templates[t][2])
-                out.append((first, end, self.templates[t][0] if same and like >= 0.6 else UNKNOWN, like))
-        return sorted(out)
+            if not any(a < end and first < b for a, b, *_ in out):
+                out.append((first, end, like, {}))
+            for a, b, _, families in out:
+                if (a, b) == (first, end) and naming(words[first:end]) == naming(self.templates[t][2]):
+                    families[self.templates[t][0]] = max(like, families.get(self.templates[t][0], 0))
+        return sorted(out, key=lambda p: p[:2])
+
+    def family(self, passage: str) -> str:
+        """The family that the regression finds most likely for a notice."""
+        return CLASSES[int(scores(self.weights, self.bias, [passage])[0, :-1].argmax())]
+
+    def resembles_none(self, words: list[str]) -> bool:
+        """Whether a stretch without a template is a notice still.
+
+        Its different words must score high by themselves, as a run of one
+        word counts the same weight many times, and half of them must be
+        words of known notices, as others can share a bucket with these.
+        """
+        words = [*dict.fromkeys(words)]
+        return len(words) >= WINDOWS[0] and 2 * len(self.vocabulary & {*words}) >= len(words) \
+            and 1 - scores(self.weights, self.bias, [" ".join(words)])[0, -1] >= SURE
 
     def find(self, texts: list[str]) -> list[tuple[int, int, str, float, float, str]]:
         """(text, line, family, probability, likeness to the closest template, notice) of every notice."""
@@ -207,8 +245,16 @@ class Classifier:
             for a, b, p in stretches:
                 here = [*islice(matches, a - at, b - at)]
                 at = b
-                for first, end, family, like in self.closest([m[0].lower().rstrip(".") for m in here]):
+                words = [m[0].lower().rstrip(".") for m in here]
+                passages = self.closest(words)
+                if not passages and self.resembles_none(words):
+                    passages = [(0, len(here), 0.0, {})]
+                for first, end, like, families in passages:
                     start, stop = here[first].start(), here[end - 1].end()
+                    family = self.family(text[start:stop])
+                    family = family if families.get(family, 0) >= 0.6 else UNKNOWN
+                    if family == "BSD-3-Clause" and TWO_CLAUSES.match(text, stop):
+                        family = UNKNOWN
                     line_end = text.find("\n", stop)
                     notice = text[max(text.rfind("\n", 0, start) + 1, start - AROUND):min(line_end if line_end >= 0 else len(text), stop + AROUND)]
                     out.append((i, text.count("\n", 0, start), family, p, like, notice))
@@ -235,7 +281,7 @@ def train(docs: DataFrame, sample_docs: int = 1500) -> Classifier:
     draw = F.pmod(F.xxhash64(F.lit("licence sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod(F.xxhash64("doc_id"), F.size(lines)).cast("int"))
-    some = docs.where(draw < sample_docs / n).where("text IS NOT NULL").select("doc_id", F.substring(line, 1, 2000).alias("p"))
+    some = docs.where(draw < sample_docs / n).where("text IS NOT NULL").select("doc_id", line.alias("p"))
     return Classifier([r["p"] for r in some.orderBy(F.xxhash64("doc_id"), "p").limit(2 * sample_docs).collect()])
 
 

@@ -56,7 +56,7 @@ def parse_record(member: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     body = rest[:int(fields["Content-Length"])]
     http, _, payload = body.partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if name in fields else None
+    page = lambda name: int(fields[name][len("<urn:page:"):-1]) if fields.get(name, "<urn:page:None>") != "<urn:page:None>" else None
     revisit = fields["WARC-Type"] == "revisit"
     return {"page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
             "url": fields["WARC-Target-URI"], "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
@@ -69,8 +69,8 @@ def write_archives(pages: DataFrame, folder: str, file_mb: int = 512) -> DataFra
 
     Of pages with equal html of at least 100 bytes, the one with the smallest
     page_id is the response and the others are revisits of it.  Null html is
-    an empty payload, a null url an empty target; repeated rows are repeated
-    records, and those of the smallest page_id are all responses.
+    an empty payload, a null url an empty target, a null page_id is read back
+    as null; repeated rows are repeated records, and those of the smallest page_id are all responses.
 
     Every task writes files with names of its own, and only the files of
     tasks that finished are in the index, so a repeated task does no harm.
@@ -116,13 +116,15 @@ RECORD_ARROW = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()),
 def read_records(index: DataFrame, folder: str, payloads: bool = True, gap: int = 1 << 16, most: int = 8 << 20) -> DataFrame:
     """Fetch the records of the given index rows.
 
-    Rows are dealt out by file and 64 MB region and sorted by offset; records
-    with at most ``gap`` bytes between them share one read of up to ``most``
+    Index rows are small, so the number of tasks follows from the length of
+    the records: one for every ``most`` bytes.  Rows are dealt out by file and
+    region of as many bytes and sorted by offset; records with at most ``gap`` bytes between them share one read of up to ``most``
     bytes (a longer record is read alone).  Without ``payloads`` the payload
     column is null.
     """
     places = index.select("file", "offset", "length")
-    places = places.repartition("file", F.shiftright("offset", 26)).sortWithinPartitions("file", "offset")
+    tasks = -(-(index.agg(F.sum("length").alias("n")).first()["n"] or 1) // most)
+    places = places.repartition(tasks, "file", F.floor(F.col("offset") / most)).sortWithinPartitions("file", "offset")
 
     def fetch(batches):
         store, root = opened(folder)

@@ -7,18 +7,20 @@ probabilistic automaton is inferred: the examples form a prefix tree, and
 states whose continuations agree within a Hoeffding bound are merged.  Every
 other token that is long enough, and every part of it between delimiters, is
 then scored by its likelihood under each automaton; one that is as likely as
-the examples is a span of kind ``learned``.
+the examples, and less likely as ordinary text of the corpus, is a span of kind
+``learned``.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import deque
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
-DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SHORTEST = 20  # of the tokens that an access or hex match lies in
 DELIMITERS = "=/."  # may stand beside a credential, or in it
@@ -37,9 +38,9 @@ IN_TOKEN = np.array([bool(re.match(r"[A-Za-z0-9+/_.=-]", chr(b))) and b < 128 fo
 SPAN = "array<struct<kind:string,start:int,end:int,value:int>>"
 
 
-def has_long_token(text: str) -> bool:
+def has_long_token(text: str, least: int = SHORTEST) -> bool:
     data = np.frombuffer(f" {text} ".encode("utf-8", "surrogatepass"), np.uint8)
-    return bool((np.diff(np.flatnonzero(~IN_TOKEN[data])) > SHORTEST).any())
+    return bool((np.diff(np.flatnonzero(~IN_TOKEN[data])) > least).any())
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -137,8 +138,9 @@ class Automaton:
     def parts(self, token: str, bar: float) -> list[tuple[int, int, int]]:
         """(symbols never seen in their place, start, end) of the parts of ``token`` with a likelihood of at least ``bar``.
 
-        Parts begin and end at delimiters or at the token's ends.  Only those
-        from its start may be more than twice as long as every example.
+        Parts begin and end at delimiters or at the token's ends.  A format
+        reaches up to twice the length of its longest example where it begins
+        within a token.
         """
         cuts = [i for i, c in enumerate(token) if c in DELIMITERS]
         ends, found = {*cuts, len(token)}, []
@@ -160,8 +162,51 @@ class Automaton:
         return found
 
 
-def learn_formats(docs: DataFrame, most: int = 600, least: int = 30) -> list[tuple[Automaton, float]]:
-    """Automata of the credential formats in ``docs``, each with the likelihood a token must reach.
+def letter_pairs(docs: DataFrame, shortest: int) -> np.ndarray:
+    """Log probability of each ASCII character after each other one, over all texts of ``docs``.
+
+    Tokens of ``shortest`` characters or more are left out: they are what the pairs have to judge.
+    """
+    def count(batches):
+        total = np.zeros(128 * 128, np.int64)
+        for batch in batches:
+            for t in batch.column(0).to_pylist():
+                b = np.frombuffer(f" {t or ''} ".encode("utf-8", "surrogatepass"), np.uint8).astype(np.int16)
+                cuts = np.flatnonzero(~IN_TOKEN[b])
+                size = np.diff(cuts)  # of the separator and the token after it
+                kept = np.repeat(size <= shortest, size) & (b[:-1] < 128) & (b[1:] < 128)
+                total += np.bincount((b[:-1] << 7 | b[1:])[kept], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()  # 16,384 at most
+    total = np.full((128, 128), 0.1)
+    for r in rows:
+        total[r["pair"] >> 7, r["pair"] & 127] += r["n"]
+    return np.log(total / total.sum(axis=1, keepdims=True))
+
+
+class Formats:
+    """Learned formats: automata with the likelihood that a token must reach, and a model of ordinary text."""
+
+    def __init__(self, automata: list[tuple[Automaton, float]], pairs: np.ndarray):
+        self.automata, self.pairs = automata, pairs
+        self.shortest = min(a.shortest for a, _ in automata)
+        self.tokens = re.compile(f"[A-Za-z0-9+/_.=-]{{{self.shortest},}}")
+
+    def parts(self, token: str) -> list[tuple[int, int, int]]:
+        """Parts of a token in one of the formats, each likelier in it than as ordinary text; the best fit first."""
+        found = set()
+        for a, bar in self.automata:
+            for unseen, start, end in a.parts(token, bar):
+                codes = np.frombuffer(token[start:end].encode(), np.uint8)
+                if a.likelihood(token[start:end]) * (end - start) > self.pairs[codes[:-1], codes[1:]].sum():
+                    found.add((unseen, start, end))
+        return sorted(found, key=lambda p: (p[0], p[1] - p[2], p[1]))
+
+
+def learn_formats(docs: DataFrame, most: int = 600, least: int = 30) -> Formats | None:
+    """The credential formats in ``docs``, or None if it shows none.
 
     Examples come from all documents: up to ``most`` distinct values of each
     kind, chosen by a hash, and no automaton for a kind with fewer than
@@ -170,7 +215,7 @@ def learn_formats(docs: DataFrame, most: int = 600, least: int = 30) -> list[tup
     """
     @F.pandas_udf("array<struct<kind:string,value:string>>")
     def examples(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "value": t[v:e][:200]} for k, _, e, v in base_spans(t)] for t in texts.fillna("")])
+        return pd.Series([[{"kind": k, "value": t[v:e]} for k, _, e, v in base_spans(t)] for t in texts.fillna("")])
 
     found = docs.select(F.explode(examples("text")).alias("x")).select("x.*").distinct()
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))  # each task sends on its first ones only
@@ -181,39 +226,35 @@ def learn_formats(docs: DataFrame, most: int = 600, least: int = 30) -> list[tup
         if len(values) >= least:
             a = Automaton([v for i, v in enumerate(values) if i % 4])
             formats.append((a, float(np.quantile([a.likelihood(v) for v in values[::4]], 0.05))))
-    return formats
+    return Formats(formats, letter_pairs(docs, min(a.shortest for a, _ in formats))) if formats else None
 
 
-def all_spans(text: str, formats: list[tuple[Automaton, float]]) -> list[tuple[str, int, int, int]]:
+def all_spans(text: str, formats: Formats | None) -> list[tuple[str, int, int, int]]:
     """Base spans plus tokens, or parts of them, in a learned format that no other span touches.
 
-    What is learned holds letters and digits.  Of parts that overlap, the one
-    with the fewest symbols out of place counts, then the longest.
+    Of parts that overlap, the one with the fewest symbols out of place
+    counts, then the longest.
     """
     spans = base_spans(text)
-    if not formats or not DIGIT.search(text):
+    if not formats or not has_long_token(text, formats.shortest):
         return spans
-    taken: list[list[int]] = []  # by base spans: apart, in order
+    taken: list[tuple[int, int]] = []  # apart, in order
     for _, start, end, _ in spans:
         if taken and start < taken[-1][1]:
-            taken[-1][1] = max(taken[-1][1], end)
+            taken[-1] = taken[-1][0], max(taken[-1][1], end)
         else:
-            taken.append([start, end])
-    for m in re.finditer(f"[A-Za-z0-9+/_.=-]{{{min(a.shortest for a, _ in formats)},}}", text):
-        token, at = m[0], m.start()
-        if not DIGIT.search(token) or not LETTER.search(token):
-            continue
-        here: list[tuple[int, int]] = []
-        for _, start, end in sorted({p for a, bar in formats for p in a.parts(token, bar)}, key=lambda p: (p[0], p[1] - p[2], p[1])):
-            before = bisect_right(taken, at + end - 1, key=lambda t: t[0])  # spans that begin before the part ends
-            if (not before or taken[before - 1][1] <= at + start) and not any(s < end and start < e for s, e in here) \
-                    and DIGIT.search(token, start, end) and LETTER.search(token, start, end):
-                here.append((start, end))
-        spans += [("learned", at + start, at + end, at + start) for start, end in here]
+            taken.append((start, end))
+    for m in formats.tokens.finditer(text):
+        for _, start, end in formats.parts(m[0]):
+            start, end = start + m.start(), end + m.start()
+            before = bisect_left(taken, (end, 0))  # spans that begin before the part ends
+            if not before or taken[before - 1][1] <= start:
+                taken.insert(before, (start, end))
+                spans.append(("learned", start, end, start))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secret_spans(text: Column | str, formats: list[tuple[Automaton, float]]) -> Column:
+def secret_spans(text: Column | str, formats: Formats | None) -> Column:
     """All credential spans of a text: kind, start, end and where the secret value starts, in code points.
 
     Null text has none; whole texts are scanned.
@@ -225,7 +266,7 @@ def secret_spans(text: Column | str, formats: list[tuple[Automaton, float]]) ->
     return scan(text)
 
 
-def without_secrets(text: Column | str, formats: list[tuple[Automaton, float]], mark: str = "[REDACTED]") -> Column:
+def without_secrets(text: Column | str, formats: Formats | None, mark: str = "[REDACTED]") -> Column:
     """The text with every credential's value replaced by ``mark``; null stays null."""
     @F.pandas_udf("string")
     def redact(texts: pd.Series) -> pd.Series:

@@ -24,7 +24,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     prototypes = language.language_prototypes(docs.where(F.col("lang") != language.UNDETERMINED))
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", language.language_of("text", prototypes)["lang"])
+    # Behind a generator, the prediction is made once for both the filter and the new label.
+    found = docs.select("*", F.explode(F.array(language.language_of("text", prototypes)["lang"])).alias("_language"))
     return found.where(F.col("_language") != language.UNDETERMINED).withColumn("lang", F.col("_language")).select(docs.columns)
 
 

@@ -48,33 +48,35 @@ def test_ids_and_places(spark, tokenizer):
 def test_documents_table(spark, sf001, tokenizer):
     texts = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     used, least = check(packing.packed_corpus(spark, sf001).collect(), texts, tokenizer, 2048)
-    assert used <= 1.02 * least
+    assert used <= 1.01 * least
 
 
 def test_no_documents(spark, tokenizer):
     assert packing.packed_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).collect() == []
 
 
-def test_runs_pack_like_single_documents():
-    """As few sequences as best fit that takes documents one by one, longest first."""
+def test_sweeps_pack_like_single_documents(spark, tmp_path):
+    """Hardly more sequences than best fit that takes documents one by one, longest first; one length may prevail."""
     random.seed(5)
-    for capacity in (7, 50, 300):
-        for _ in range(40):
-            lengths = [random.randint(1, capacity) for _ in range(random.randint(1, 200))] + [capacity // 3 + 1] * random.randint(0, 60)
-            gaps: list[int] = []
-            for n in sorted(lengths, reverse=True):
-                fits = [g for g in gaps if g >= n]
-                if fits:
-                    gaps.remove(min(fits))
-                gaps.append((min(fits) if fits else capacity) - n)
-            places = packing.fill_sequences(Counter(lengths), capacity)
-            ends = [*places[1:, 0], len(lengths)]
-            free = defaultdict(lambda: capacity)
-            for (document, first, each, offset, length), end in zip(places.tolist(), ends):
-                for d in range(end - document):
-                    assert offset + d % each * length == capacity - free[first + d // each]
-                    free[first + d // each] -= length
-            assert min(free.values()) >= 0 and len(free) == len(gaps)
+    for capacity, low, high, n in ((7, 1, 7, 200), (300, 1, 300, 3000), (2048, 1, 5, 5000), (2048, 400, 1500, 2000)):
+        lengths = [random.randint(low, high) for _ in range(n)] + [(low + high) // 3 + 1] * (n // 2)
+        gaps: list[int] = []
+        for size in sorted(lengths, reverse=True):
+            fits = [g for g in gaps if g >= size]
+            if fits:
+                gaps.remove(min(fits))
+            gaps.append((min(fits) if fits else capacity) - size)
+        path = f"{tmp_path}/{capacity}-{low}"
+        spark.createDataFrame([*enumerate(lengths)], "row long, length long").selectExpr("*", "row AS doc_id").write.parquet(path)
+        places = defaultdict(list)
+        for r in packing.pack(spark.read.parquet(path), capacity).collect():
+            assert r.length == lengths[r.doc_id]
+            places[r.sequence_id].append((r.offset, r.length))
+        assert sum(map(len, places.values())) == len(lengths)
+        for p in places.values():
+            p.sort()
+            assert [x for x, _ in p] == [0, *np.cumsum([k for _, k in p])[:-1]] and sum(k for _, k in p) <= capacity
+        assert len(places) <= 1.01 * len(gaps) + 1
 
 
 def test_sequences_hold_the_ids(spark, tokenizer):

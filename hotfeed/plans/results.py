@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotfeed.functions.normalize import DEFAULT_NOW_MS, record_id
@@ -172,8 +172,12 @@ def sink_statements(spark: SparkSession, folder: str, now_ms: int = DEFAULT_NOW_
     """
     checkpoint_root(spark)
     r = records_to_rows(enriched_records(spark, folder, now_ms)).checkpoint()
-    numbered = series_row_number(r, [], ["offset", "partition"], value_bucket("offset", bucket_width), out="n")
-    at = F.col("n") - 1
+    # Buckets are numbered within wide ones, so that only one row for each of those meets in a task.
+    r = r.withColumn("wide", value_bucket("offset", bucket_width ** 2))
+    before = r.groupBy("wide").agg(F.count(F.lit(1)).alias("rows")).select(
+        "wide", (F.sum("rows").over(Window.orderBy("wide")) - F.col("rows")).alias("before"))
+    numbered = series_row_number(r, ["wide"], ["offset", "partition"], value_bucket("offset", bucket_width), out="n").join(before, "wide")
+    at = F.col("before") + F.col("n") - 1
     return numbered.select((F.floor(at / batch_size) + 1).alias("batch"), (at % batch_size + 1).cast("int").alias("slot"),
                            F.lit(row_statement(table)).alias("statement"), *RESULT_COLUMNS)
 

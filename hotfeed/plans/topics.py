@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hotfeed.functions.sentiment import sentiment_label
 from hotfeed.functions.text import english_tokens
+from hotfeed.operators.overlap import overlapping
 from hotfeed.plans.core import valid_records
 from hotfeed.plans.reports import cjk_bigrams
 from hotfeed.session import checkpoint_root
@@ -44,31 +45,13 @@ def topic_survival(spark: SparkSession, folder: str, quiet_hours: int = 24) -> D
 def topics_trending_together(spark: SparkSession, folder: str, min_shared: int = 6, min_percent: int = 50) -> DataFrame:
     """Pairs of topics that are listed in largely the same hours.
 
-    Two topics that share enough hours must share one of their rarest: an
-    hour is rare if few topics are listed in it.  Each topic is looked up
-    only under as many of its rarest hours as it can miss, plus one, and only
-    topics of similar duration are compared in full.  No pair is lost.
     Columns: title_a, title_b, shared_hours, jaccard.
     """
     checkpoint_root(spark)
-    listed = _titled_records(spark, folder).select("title", F.floor(F.col("at") / HOUR).alias("hour")).distinct().checkpoint()
-    crowd = listed.groupBy("hour").agg(F.count(F.lit(1)).alias("topics"))
-    place = F.struct("topics", "hour")
-    sets = listed.join(crowd, "hour").groupBy("title").agg(F.array_sort(F.collect_list(place))["hour"].alias("hours")) \
-        .where(F.size("hours") >= min_shared).select(F.monotonically_increasing_id().alias("id"), "title", "hours").checkpoint()
-    size = F.size("hours")
-    needed = F.greatest(F.lit(min_shared), F.ceil(size * min_percent / 100))  # hours that any partner shares
-    rare = sets.select("id", size.alias("n"), F.explode(F.slice("hours", F.lit(1), (size - needed + 1).cast("int"))).alias("hour"))
-    a, b = rare.alias("a"), rare.alias("b")
-    near = (F.col("a.n") * 100 >= F.col("b.n") * min_percent) & (F.col("b.n") * 100 >= F.col("a.n") * min_percent)
-    pairs = a.join(b, (F.col("a.hour") == F.col("b.hour")) & (F.col("a.id") < F.col("b.id")) & near) \
-             .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct()
-    side = lambda i: sets.select(F.col("id").alias(i), F.col("title").alias(f"title_{i}"), F.col("hours").alias(f"hours_{i}"))
-    both = pairs.join(side("x"), "x").join(side("y"), "y").withColumn("shared_hours", F.size(F.array_intersect("hours_x", "hours_y")).cast("long"))
-    either = F.size("hours_x") + F.size("hours_y") - F.col("shared_hours")
-    return both.where((F.col("shared_hours") >= min_shared) & (F.col("shared_hours") * 100 >= either * min_percent)).select(
-        F.least("title_x", "title_y").alias("title_a"), F.greatest("title_x", "title_y").alias("title_b"),
-        "shared_hours", (F.col("shared_hours") / either).alias("jaccard"))
+    listed = _titled_records(spark, folder).select(F.col("title").alias("name"), F.floor(F.col("at") / HOUR).alias("place")).distinct().checkpoint()
+    return overlapping(listed, min_shared, min_percent).select(
+        F.least("name_x", "name_y").alias("title_a"), F.greatest("name_x", "name_y").alias("title_b"),
+        F.col("shared").alias("shared_hours"), "jaccard")
 
 
 def emerging_terms_daily(spark: SparkSession, folder: str, min_titles: int = 3, min_score: float = 3, base_days: int = 7) -> DataFrame:

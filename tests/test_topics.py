@@ -1,12 +1,14 @@
 import collections
 import datetime as dt
 import math
+import random
 import re
 
 import pytest
 
 import brute
 import pymodel
+from hotfeed.operators.overlap import overlapping
 from hotfeed.plans import topics
 
 HOUR = dt.timedelta(hours=1)
@@ -53,6 +55,22 @@ def test_topics_trending_together(spark, feed, shared, percent):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("block", [3, 50_000])
+def test_overlapping_places_in_blocks(spark, block):
+    draw = random.Random(5)
+    sets = {f"n{i}": {0, *(draw.randrange(12) for _ in range(draw.randrange(1, 15)))} for i in range(60)}
+    want = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= max(3, len(sets[a] | sets[b]) * 0.6)}
+    members = spark.createDataFrame([(n, p) for n, ps in sets.items() for p in ps], "name string, place long")
+    got = [(*sorted((r.name_x, r.name_y)), r.shared) for r in overlapping(members, 3, 60, block).collect()]
+    assert want and sorted(got) == sorted((*k, n) for k, n in want.items())
+
+
+def test_only_topics_that_run_together_leave_the_comparison(spark, sf001):
+    plan = topics.topics_trending_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    compared, _, _ = plan.partition("FlatMapGroupsInArrow")
+    assert compared != plan and "Exchange" not in compared and "Join" not in compared
+
+
 @pytest.mark.parametrize("least, score", [(3, 3), (1, 0.5)])
 def test_emerging_terms_daily(spark, feed, least, score):
     folder, times = feed

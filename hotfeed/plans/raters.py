@@ -25,6 +25,17 @@ def says(label: str):
     return F.when(F.col("rated_label") == label, F.col("n")).otherwise(0)
 
 
+def said_under(votes: DataFrame, titles: DataFrame) -> DataFrame:
+    """How many ratings of each rater say s where t is true (``t_as_s``), by the titles' present probabilities.
+
+    Titles grow with the feed, so they are joined where they lie and never
+    sent to every task.
+    """
+    known = titles.select("title", *LABELS).hint("merge")
+    return votes.join(known, "title").groupBy("rater").agg(
+        *(F.sum(says(s) * F.col(t)).alias(f"{t}_as_{s}") for t in LABELS for s in LABELS))
+
+
 def learn_labels(ratings: DataFrame, rounds: int = 20) -> tuple[DataFrame, DataFrame]:
     """Learn labels and raters from usable ratings (title, rater, rated_label).
 
@@ -42,9 +53,7 @@ def learn_labels(ratings: DataFrame, rounds: int = 20) -> tuple[DataFrame, DataF
     raters = None
     for _ in range(rounds):
         prior = titles.agg(*(F.coalesce(F.avg(k), F.lit(0.0)).alias(k) for k in LABELS)).first()
-        said = votes.join(titles.select("title", *LABELS), "title").groupBy("rater").agg(
-            *(F.sum(says(s) * F.col(t)).alias(f"{t}_as_{s}") for t in LABELS for s in LABELS))
-        raters = said.select("rater", *(
+        raters = said_under(votes, titles).select("rater", *(
             ((F.col(f"{t}_as_{s}") + (RIGHT if s == t else WRONG)) / (sum(F.col(f"{t}_as_{x}") for x in LABELS) + RIGHT + 2 * WRONG)).alias(f"{t}_as_{s}")
             for t in LABELS for s in LABELS)).checkpoint()
         logs = votes.join(raters, "rater").groupBy("title").agg(F.sum("n").alias("ratings"), *(

@@ -60,3 +60,11 @@ def test_a_careless_rater_is_outvoted(spark):
 def test_no_ratings(spark):
     titles, rated = raters.learn_labels(spark.createDataFrame([], "title string, rater string, rated_label string"), rounds=2)
     assert titles.count() == rated.count() == 0
+
+
+def test_titles_are_not_sent_to_every_task(spark):
+    votes = spark.createDataFrame([("a", "ann", "POSITIVE", 1)], "title string, rater string, rated_label string, n long").localCheckpoint()
+    titles = spark.createDataFrame([("a", 0.0, 0.0, 1.0)], "title string, NEGATIVE double, NEUTRAL double, POSITIVE double").localCheckpoint()
+    said = raters.said_under(votes, titles)
+    assert said.first()["POSITIVE_as_POSITIVE"] == 1
+    assert "Broadcast" not in said._jdf.queryExecution().executedPlan().toString()

@@ -36,6 +36,16 @@ def said_under(votes: DataFrame, titles: DataFrame) -> DataFrame:
         *(F.sum(says(s) * F.col(t)).alias(f"{t}_as_{s}") for t in LABELS for s in LABELS))
 
 
+def likelihoods(votes: DataFrame, raters: DataFrame) -> DataFrame:
+    """Ratings of each title, and for each label the logarithm of their chance if it is the true one.
+
+    The outer join can send the raters to every task where they are few, but
+    never the votes.
+    """
+    return votes.where("rater IS NOT NULL").join(raters, "rater", "left").groupBy("title").agg(F.sum("n").alias("ratings"), *(
+        sum(F.sum(says(s) * F.ln(f"{t}_as_{s}")) for s in LABELS).alias(t) for t in LABELS))
+
+
 def learn_labels(ratings: DataFrame, rounds: int = 20) -> tuple[DataFrame, DataFrame]:
     """Learn labels and raters from usable ratings (title, rater, rated_label).
 
@@ -56,8 +66,7 @@ def learn_labels(ratings: DataFrame, rounds: int = 20) -> tuple[DataFrame, DataF
         raters = said_under(votes, titles).select("rater", *(
             ((F.col(f"{t}_as_{s}") + (RIGHT if s == t else WRONG)) / (sum(F.col(f"{t}_as_{x}") for x in LABELS) + RIGHT + 2 * WRONG)).alias(f"{t}_as_{s}")
             for t in LABELS for s in LABELS)).checkpoint()
-        logs = votes.join(raters, "rater").groupBy("title").agg(F.sum("n").alias("ratings"), *(
-            sum(F.sum(says(s) * F.ln(f"{t}_as_{s}")) for s in LABELS).alias(t) for t in LABELS))
+        logs = likelihoods(votes, raters)
         weights = {k: prior[k] * F.exp(F.col(k) - F.greatest(*LABELS)) for k in LABELS}
         titles = logs.select("title", "ratings", *((weights[k] / sum(weights.values())).alias(k) for k in LABELS)).checkpoint()
     return titles, raters

@@ -68,3 +68,12 @@ def test_titles_are_not_sent_to_every_task(spark):
     said = raters.said_under(votes, titles)
     assert said.first()["POSITIVE_as_POSITIVE"] == 1
     assert "Broadcast" not in said._jdf.queryExecution().executedPlan().toString()
+
+
+def test_votes_are_not_sent_to_every_task(spark):
+    votes = spark.createDataFrame([("a", "ann", "POSITIVE", 2)], "title string, rater string, rated_label string, n long").localCheckpoint()
+    rates = [f"{t}_as_{s}" for t in LABELS for s in LABELS]
+    many = spark.createDataFrame([(who, *[0.5] * 9) for who in ("ann", "bob", "cy")], ["rater", *rates]).localCheckpoint()
+    logs = raters.likelihoods(votes, many)
+    assert logs.first()["POSITIVE"] == pytest.approx(2 * math.log(0.5))
+    assert "BuildLeft" not in logs._jdf.queryExecution().executedPlan().toString()

@@ -57,6 +57,12 @@ def _source(spark: SparkSession, source, max_files_per_trigger: int | None) -> D
 
 # -- the continuous ingest job -------------------------------------------------
 
+def decoded_once(raw: DataFrame) -> DataFrame:
+    """Decoded messages to keep for several uses: only rejected ones hold their text, which is most of a message."""
+    decoded = decode(raw, keep=("partition", "offset", "_now"))
+    return decoded.withColumn("value_text", F.when(~F.col("is_valid"), F.col("value_text")))
+
+
 class IngestSink:
     """foreachBatch body of the ingest job: quarantine plus keyed upsert.
 
@@ -78,7 +84,7 @@ class IngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """``batch`` holds raw messages: partition, offset, value and the batch clock ``_now``."""
         raw = batch.select("partition", "offset", "value", "_now")
-        decoded = decode(raw, keep=("partition", "offset", "_now")).persist()
+        decoded = decoded_once(raw).persist()
         try:
             (decoded.where(~F.col("is_valid")).select("partition", "offset", "value_text", "reason")
              .write.mode("overwrite").parquet(fs.join(self.rejected_path, f"batch={batch_id:012d}")))

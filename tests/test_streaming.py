@@ -10,6 +10,7 @@ import brute
 from helpers import rows, table
 from hotfeed.plans import core, results
 from hotfeed.sources import topic
+from hotfeed.streaming.jobs import decoded_once
 from hotfeed.streaming import jobs
 
 COLS = ("id", "rank_num", "title", "hot_count", "sentiment_score", "sentiment_label", "event_time")
@@ -127,3 +128,10 @@ def test_topic_trend_across_batches_and_restart(spark, sf001, split_dump, tmp_pa
         jobs._finish(q)
     got = {(r.title, r.hour_start.astimezone(dt.timezone.utc).replace(tzinfo=None)): tuple(r)[2:] for r in table.state(spark).collect()}
     assert got == want
+
+
+def test_kept_messages_hold_only_rejected_texts(spark):
+    rows = [(0, 1, bytearray(b'{"title": "made up for this test", "rank": 1}')), (0, 2, bytearray(b"no json, made up for this test"))]
+    raw = spark.createDataFrame(rows, "partition int, offset long, value binary").selectExpr("*", "0L AS _now")
+    kept = {r.offset: (r.is_valid, r.value_text) for r in decoded_once(raw).collect()}
+    assert kept == {1: (True, None), 2: (False, "no json, made up for this test")}

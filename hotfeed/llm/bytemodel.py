@@ -16,6 +16,8 @@ it, and gets back their code lengths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,6 +177,20 @@ def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (words >> np.uint64(3)).astype(np.int64) | WORD, np.diff(cuts)
 
 
+def merged_runs(runs: list[tuple[np.ndarray, np.ndarray]], most: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs of doubled keys and their counts, put together one range of keys after the other.
+
+    A range holds about ``most`` entries, so a block is never sorted whole.
+    Both forms of a key, 2k and 2k + 1, are in the same range.
+    """
+    every = 256
+    marks = np.sort(np.concatenate([keys[::every] for keys, _ in runs]))
+    edges = np.unique(marks[most // every::most // every] & ~1)
+    cuts = [[0, *np.searchsorted(keys, edges), len(keys)] for keys, _ in runs]
+    for i in range(len(edges) + 1):
+        yield tuple(np.concatenate([run[k][c[i]:c[i + 1]] for run, c in zip(runs, cuts)]) for k in (0, 1))
+
+
 SCORES = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "n_bytes long, score double")
 SCORES_ARROW = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
@@ -199,19 +215,21 @@ def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_byte
     size = d.agg(F.sum(F.octet_length("text") + 1).alias("n")).first()["n"] or 1
     blocks = d.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "doc_id", F.octet_length("text")), F.lit(-(-size // block_bytes))))
 
-    def ask(group: pa.Table) -> pa.Table:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Distinct keys of a block, and how often its training texts hold each."""
+        group = pa.Table.from_batches(batches)
+        block = group.column("block")[0].as_py()
         texts, learned = group.column("text").to_pylist(), group.column("learned").to_numpy()
         found = []
         for p in portions(texts, 1 << 20):
             for keys, sizes in (ngram_keys(texts[p], depth), word_keys(texts[p])):
                 twice = np.sort(keys << 1 | np.repeat(learned[p], sizes))
                 first = np.flatnonzero(np.diff(twice, prepend=-1))
-                found.append((twice[first], np.diff(first, append=len(twice))))
-        twice, n = (np.concatenate(x) for x in zip(*found))
-        keys, at = np.unique(twice >> 1, return_inverse=True)
-        n = np.bincount(at, n * (twice & 1), len(keys)).astype(np.int64)
-        return pa.table({"block": np.full(len(keys), group.column("block")[0].as_py()), "key": keys, "n": n})
+                found.append((twice[first], np.diff(first, append=len(twice)).astype(np.int32)))
+        for twice, n in merged_runs(found):
+            keys, at = np.unique(twice >> 1, return_inverse=True)
+            n = np.bincount(at, n * (twice & 1), len(keys)).astype(np.int64)
+            yield pa.record_batch({"block": np.full(len(keys), block), "key": keys, "n": n})
 
     asked = stored(blocks.groupBy("block").applyInArrow(ask, "block long, key long, n long"), "ngrams")
     counts = stored(asked.groupBy("key").agg(F.sum("n").alias("n")), "ngram-counts")

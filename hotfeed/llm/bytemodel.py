@@ -71,6 +71,25 @@ def ngram_keys(texts: list[str], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[scored], sizes
 
 
+def ngram_sums(texts: list[str], depth: int, known: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams each text has, and the sum of their values; ``known`` has all their keys in order.
+
+    N-grams are sorted with the number of their text in the bits that a key
+    leaves free.  So each distinct one is looked up once, and in order.
+    """
+    free = 63 - 8 * (depth + 1)
+    out = []
+    for start in range(0, len(texts), 1 << free):
+        keys, sizes = ngram_keys(texts[start:start + (1 << free)], depth)
+        owned = keys << free | np.repeat(np.arange(len(sizes)), sizes)
+        owned.sort()
+        keys = owned >> free
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        each = np.repeat(value[np.searchsorted(known, keys[first])], np.diff(first, append=len(keys)))
+        out.append((sizes, np.bincount(owned & (1 << free) - 1, each, len(sizes))))
+    return tuple(map(np.concatenate, zip(*out)))
+
+
 class Decisions:
     """The context trees of the decisions on one bit, for n-grams that share their first context bytes.
 
@@ -245,13 +264,13 @@ def score_texts(docs: DataFrame, learn: Column | str, depth: int = 5, block_byte
         base = lambda c: np.log10((c + 1) / (tokens + distinct + 1))
         out = []
         for p in portions(texts, 1 << 20):
-            k, sizes = ngram_keys(texts[p], depth)
             w, many = word_keys(texts[p])
-            owner = np.repeat(np.arange(len(sizes)), many)
-            counts = value[np.searchsorted(keys, w)]
-            add = lambda x: np.bincount(owner, x, len(sizes))
-            out.append((many + 1, add(counts > 0).astype(np.int64) + (ends > 0), add(base(counts)) + base(ends), sizes,
-                        np.add.reduceat(value[np.searchsorted(keys, k)], np.cumsum(sizes) - sizes)))
+            owner = np.repeat(np.arange(len(many)), many)
+            words, at = np.unique(w, return_inverse=True)
+            counts = value[np.searchsorted(keys, words)][at]
+            add = lambda x: np.bincount(owner, x, len(many))
+            out.append((many + 1, add(counts > 0).astype(np.int64) + (ends > 0), add(base(counts)) + base(ends),
+                        *ngram_sums(texts[p], depth, keys, value)))
         n_tokens, n_known, base_score, sizes, scores = (np.concatenate(x) for x in zip(*out))
         return pa.table([group.column("doc_id"), group.column("learned"), n_tokens, n_known, np.full(len(texts), tokens),
                          base_score, sizes, scores], schema=SCORES_ARROW)
